@@ -105,10 +105,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Re-spread a scan that yields fewer input splits than the cluster has cores.
+
+    A large table arrives as many files and row groups and is left as it is;
+    a table stored as a single row group would otherwise put every step
+    before the first shuffle into one task.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    have = df.rdd.getNumPartitions()
+    if have >= want:
+        return df
+    # Hash on the unique row id (all columns otherwise): deterministic on retry, no local sort.
+    keys = ["row_id"] if "row_id" in df.columns else df.columns
+    return df.repartition(want, *[F.col(c) for c in keys])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
     """Read one table with its declared schema; NaN becomes NULL unless `keep_nan`."""
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    df = spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
     return df if keep_nan else nan_to_null(df)
 
 
