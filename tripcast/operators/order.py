@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +40,18 @@ def kth_values(df: DataFrame, col: str, ks, limit: int = MAX_DRIVER_ROWS // 2) -
     counts until the range holds at most `limit` distinct values, which are
     then counted exactly.  Ties are fine: equal values collapse in the count.
     """
-    base = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     out = {}
     pending = sorted(set(int(k) for k in ks))
     if not pending:
         return out
+    base = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _kth_search(base, pending, limit, out)
+    finally:
+        base.unpersist()
+
+
+def _kth_search(base: DataFrame, pending: list, limit: int, out: dict) -> dict:
     n_all, d_all = base.agg(F.count(F.lit(1)), F.approx_count_distinct("v")).first()
     if pending[-1] >= n_all or pending[0] < 0:
         raise ValueError(f"positions {pending} outside a column of {n_all} values")
@@ -163,15 +171,20 @@ def split_ordered(df: DataFrame, order_cols: list[str], fraction: float = 0.5, f
     that holds a large share of all rows never lands in one task.  NULLs sort
     first in every order column after the first.
     """
-    n = df.count()
+    # The search runs several small jobs; they read a persisted projection of
+    # the order columns only (a few longs per row), never the full rows.
+    keys = df.select(*order_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    n = keys.count()
     m = math.floor(fraction * n)
     if m <= 0:
+        keys.unpersist()
         return df.withColumn(flag, F.lit(False))
     if m >= n:
+        keys.unpersist()
         return df.withColumn(flag, F.lit(True))
     cond_before = F.lit(False)
     cond_tie = F.lit(True)
-    sub = df
+    sub = keys
     rel = m
     for i, c in enumerate(order_cols):
         if i > 0:
@@ -192,6 +205,7 @@ def split_ordered(df: DataFrame, order_cols: list[str], fraction: float = 0.5, f
         sub = sub.where(F.col(c) == F.lit(v))
         if rel == 0:
             break
+    keys.unpersist()
     return df.withColumn(flag, F.coalesce(cond_before, F.lit(False)))
 
 
