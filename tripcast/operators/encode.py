@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.operators.aggregate import unpivot_values
-from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect
+from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect, broadcast_if_small
 
 
 def fit_one_hot_vocabulary(df: DataFrame, cols: list[str], numeric_cols=(), sep: str = "_") -> DataFrame:
@@ -55,8 +55,8 @@ def one_hot(df: DataFrame, vocab_rows: list[tuple], keep: list[str]) -> DataFram
 def one_hot_positions(df: DataFrame, key: list[str], cols: list[str], vocab: DataFrame, out: str = "active") -> DataFrame:
     """Sorted vocabulary positions of each row's (column, value) pairs."""
     long = unpivot_values(df, key, cols, "column_name", "value").where(F.col("value").isNotNull())
-    v = vocab.select("column_name", "value", "position")
-    joined = long.join(F.broadcast(v), ["column_name", "value"], "left")
+    v = broadcast_if_small(vocab.select("column_name", "value", "position"))
+    joined = long.join(v, ["column_name", "value"], "left")
     return joined.groupBy(*key).agg(F.array_sort(F.collect_list("position")).alias(out))
 
 

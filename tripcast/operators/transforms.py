@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tripcast import functions as X
 from tripcast.operators.columns import align_columns
 from tripcast.operators.encode import collect_vocabulary, fit_one_hot_vocabulary, one_hot, ordinal_codes, shared_codes
-from tripcast.settings import UNKNOWN
+from tripcast.settings import UNKNOWN, broadcast_if_small
 
 
 def _replace(df: DataFrame, col: str, expr) -> DataFrame:
@@ -89,7 +89,7 @@ def binarize_at_mean(df: DataFrame, cols: list[str], by: str | None = None, fit_
         means = src.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
         return df.select(*[X.at_or_above(c, F.lit(means[c]).cast("double")).alias(c) if c in cols else F.col(c) for c in df.columns])
     m = src.groupBy(by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    j = df.join(F.broadcast(m), by, "left")
+    j = df.join(broadcast_if_small(m), by, "left")
     return j.select(*[X.at_or_above(c, F.col(f"_mean_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
@@ -121,7 +121,7 @@ def ordinal_encode(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:
     out = df
     for c in cols:
         m = codes.where(F.col("column_name") == F.lit(c)).select(F.col("value").alias(c), F.col("code").alias(f"_code_{c}"))
-        out = out.join(F.broadcast(m), c, "left").withColumn(c, F.col(f"_code_{c}")).drop(f"_code_{c}")
+        out = out.join(broadcast_if_small(m), c, "left").withColumn(c, F.col(f"_code_{c}")).drop(f"_code_{c}")
     return out.select(*df.columns)
 
 
@@ -147,7 +147,7 @@ def ordinal_encode_shared(df: DataFrame, cols: list[str], order_cols: list[str],
     out = df
     for c in cols:
         m = codes.select(F.col("value").alias(c), F.col("code").alias(f"_code_{c}"))
-        out = out.join(F.broadcast(m), c, "left").withColumn(c, F.col(f"_code_{c}")).drop(f"_code_{c}")
+        out = out.join(broadcast_if_small(m), c, "left").withColumn(c, F.col(f"_code_{c}")).drop(f"_code_{c}")
     return out.select(*df.columns), codes
 
 

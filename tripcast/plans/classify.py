@@ -19,7 +19,7 @@ from tripcast.operators.order import split_ordered
 from tripcast.operators.rank import ranked_rows, top_k_classes
 from tripcast.plans.features import tree_nb_rows
 from tripcast.plans.users import stacked
-from tripcast.settings import scratch_path
+from tripcast.settings import bounded_collect, broadcast_if_small, scratch_path
 from tripcast.sources.csv import csv_sink
 
 NB_TIE_TOLERANCE = 1e-9
@@ -125,7 +125,7 @@ def naive_bayes_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFr
 def language_prior_ranking(train: DataFrame, score: DataFrame, k: int = 5) -> DataFrame:
     """Rank labels per user by same-language training count, then overall count, then later text."""
     overall = train.groupBy(F.col("country_destination").alias("country")).agg(F.count(F.lit(1)).alias("g"))
-    g_rows = overall.collect()
+    g_rows = bounded_collect(overall, 10_000, "label counts")
     classes = sorted((r[0] for r in g_rows), key=lambda s: s.encode())
     g_of = {r[0]: r[1] for r in g_rows}
     by_lang = train.groupBy("language", F.col("country_destination").alias("country")).agg(F.count(F.lit(1)).alias("c"))
@@ -146,7 +146,7 @@ def language_prior_ranking(train: DataFrame, score: DataFrame, k: int = 5) -> Da
     per_lang = cand.select("language", F.slice(F.transform(F.array_sort(key_of(F.col("m")), cmp), lambda e: e["l"]), 1, kk).alias("top"))
     empty = F.create_map().cast("map<string,bigint>")
     default_top = F.slice(F.transform(F.array_sort(key_of(empty), cmp), lambda e: e["l"]), 1, kk)
-    j = score.select("id", "language").join(F.broadcast(per_lang), "language", "left")
+    j = score.select("id", "language").join(broadcast_if_small(per_lang), "language", "left")
     return ranked_rows(j.select("id", F.coalesce("top", default_top).alias("top")), "id")
 
 

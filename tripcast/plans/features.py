@@ -175,3 +175,33 @@ l AS (
   UNION ALL SELECT id, is_train, 'first_browser=' || first_browser, 1.0 FROM u WHERE first_browser IS NOT NULL)
 SELECT id, is_train, feature, value FROM l WHERE value IS NOT NULL AND value <> 0
 """
+
+
+ONE_HOT_VOCABULARY_SQL = """
+WITH u AS (SELECT id, gender, signup_method, signup_flow, language, affiliate_channel, affiliate_provider, first_affiliate_tracked,
+             signup_app, first_device_type, first_browser, date_account_created, timestamp_first_active FROM train_users
+           UNION ALL SELECT id, gender, signup_method, signup_flow, language, affiliate_channel, affiliate_provider, first_affiliate_tracked,
+             signup_app, first_device_type, first_browser, date_account_created, timestamp_first_active FROM test_users),
+d AS (SELECT user_id, max(device_type) AS most_used_device FROM user_sessions WHERE user_id IS NOT NULL GROUP BY 1),
+f AS (SELECT u.*, d.most_used_device,
+        CAST(dayofweek(CAST(try_strptime(date_account_created, '%Y-%m-%d') AS DATE)) AS VARCHAR) AS weekday_account_created,
+        CAST(dayofweek(try_strptime(CAST(timestamp_first_active AS VARCHAR), '%Y%m%d%H%M%S')) AS VARCHAR) AS weekday_first_active
+      FROM u LEFT JOIN d ON d.user_id = u.id),
+l AS (
+  SELECT 0 AS cp, 'gender' AS column_name, gender AS value, NULL::DOUBLE AS num FROM f
+  UNION ALL SELECT 1, 'signup_method', signup_method, NULL FROM f
+  UNION ALL SELECT 2, 'signup_flow', CAST(signup_flow AS VARCHAR), signup_flow FROM f
+  UNION ALL SELECT 3, 'language', language, NULL FROM f
+  UNION ALL SELECT 4, 'affiliate_channel', affiliate_channel, NULL FROM f
+  UNION ALL SELECT 5, 'affiliate_provider', affiliate_provider, NULL FROM f
+  UNION ALL SELECT 6, 'first_affiliate_tracked', first_affiliate_tracked, NULL FROM f
+  UNION ALL SELECT 7, 'signup_app', signup_app, NULL FROM f
+  UNION ALL SELECT 8, 'first_device_type', first_device_type, NULL FROM f
+  UNION ALL SELECT 9, 'first_browser', first_browser, NULL FROM f
+  UNION ALL SELECT 10, 'most_used_device', most_used_device, NULL FROM f
+  UNION ALL SELECT 11, 'weekday_account_created', weekday_account_created, NULL FROM f
+  UNION ALL SELECT 12, 'weekday_first_active', weekday_first_active, NULL FROM f),
+v AS (SELECT DISTINCT cp, column_name, value, num FROM l WHERE value IS NOT NULL)
+SELECT column_name, value, CAST(row_number() OVER (ORDER BY cp, num NULLS LAST, value) - 1 AS BIGINT) AS position,
+       column_name || '_' || value AS flag_name FROM v
+"""

@@ -315,3 +315,13 @@ def approx_users_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the distinct users seen on each device type."""
     log = read_sessions(spark, tables_dir).where(F.col("device_type").isNotNull())
     return log.groupBy("device_type").agg(F.approx_count_distinct("user_id", 0.01).cast("bigint").alias("n_users_approx"))
+
+
+PIVOT_NAME_COLLISIONS_SQL = """
+WITH l AS (
+  SELECT DISTINCT 0 AS p, 'action' AS c, action AS value FROM user_sessions WHERE user_id IS NOT NULL AND action IS NOT NULL
+  UNION SELECT DISTINCT 1, 'action_type', action_type FROM user_sessions WHERE user_id IS NOT NULL AND action_type IS NOT NULL
+  UNION SELECT DISTINCT 2, 'action_detail', action_detail FROM user_sessions WHERE user_id IS NOT NULL AND action_detail IS NOT NULL
+  UNION SELECT DISTINCT 3, 'device_type', device_type FROM user_sessions WHERE user_id IS NOT NULL AND device_type IS NOT NULL)
+SELECT value, list(c ORDER BY p) AS columns, CAST(count(*) AS BIGINT) AS n_columns FROM l GROUP BY value HAVING count(*) >= 2
+"""

@@ -387,3 +387,51 @@ WITH d AS (SELECT CAST(try_strptime(date_account_created, '%Y-%m-%d') AS DATE) A
 g AS (SELECT CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month, country, count(*) AS n FROM d WHERE d IS NOT NULL GROUP BY 1, 2, 3)
 SELECT year, month, country, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY year, month) AS share FROM g
 """
+
+
+UNSEEN_CATEGORY_VALUES_SQL = """
+WITH u AS (SELECT TRUE AS t, gender, signup_method, language, affiliate_channel, affiliate_provider, first_affiliate_tracked,
+             signup_app, first_device_type, first_browser, CAST(signup_flow AS VARCHAR) AS signup_flow FROM train_users
+           UNION ALL SELECT FALSE, gender, signup_method, language, affiliate_channel, affiliate_provider, first_affiliate_tracked,
+             signup_app, first_device_type, first_browser, CAST(signup_flow AS VARCHAR) FROM test_users),
+l AS (UNPIVOT u ON gender, signup_method, language, affiliate_channel, affiliate_provider, first_affiliate_tracked,
+      signup_app, first_device_type, first_browser, signup_flow INTO NAME column_name VALUE value),
+g AS (SELECT column_name, value, count(*) FILTER (WHERE t) AS a, count(*) FILTER (WHERE NOT t) AS b FROM l GROUP BY 1, 2)
+SELECT column_name, value, CASE WHEN b = 0 THEN 'train_only' ELSE 'test_only' END AS side, CAST(greatest(a, b) AS BIGINT) AS n
+FROM g WHERE a = 0 OR b = 0
+"""
+
+FIRST_SEEN_VALUES_SQL = """
+WITH l AS (
+  SELECT 'date_account_created' AS column_name, date_account_created AS value, row_id FROM train_users
+  UNION ALL SELECT 'date_first_booking', date_first_booking, row_id FROM train_users
+  UNION ALL SELECT 'gender', gender, row_id FROM train_users
+  UNION ALL SELECT 'signup_method', signup_method, row_id FROM train_users
+  UNION ALL SELECT 'language', language, row_id FROM train_users
+  UNION ALL SELECT 'affiliate_channel', affiliate_channel, row_id FROM train_users
+  UNION ALL SELECT 'affiliate_provider', affiliate_provider, row_id FROM train_users
+  UNION ALL SELECT 'first_affiliate_tracked', first_affiliate_tracked, row_id FROM train_users
+  UNION ALL SELECT 'signup_app', signup_app, row_id FROM train_users
+  UNION ALL SELECT 'first_device_type', first_device_type, row_id FROM train_users
+  UNION ALL SELECT 'first_browser', first_browser, row_id FROM train_users
+  UNION ALL SELECT 'country_destination', country_destination, row_id FROM train_users)
+SELECT column_name, value, min(row_id) AS first_row_id, CAST(count(*) AS BIGINT) AS n FROM l GROUP BY 1, 2
+"""
+
+LEADING_SPACE_TRIMMED_USERS_SQL = """
+WITH u AS (SELECT * EXCLUDE (country_destination) FROM train_users UNION ALL SELECT * FROM test_users)
+SELECT id, regexp_replace(gender, '^ +', '') AS gender, regexp_replace(signup_method, '^ +', '') AS signup_method,
+  regexp_replace(language, '^ +', '') AS language, regexp_replace(affiliate_channel, '^ +', '') AS affiliate_channel,
+  regexp_replace(affiliate_provider, '^ +', '') AS affiliate_provider,
+  regexp_replace(first_affiliate_tracked, '^ +', '') AS first_affiliate_tracked, regexp_replace(signup_app, '^ +', '') AS signup_app,
+  regexp_replace(first_device_type, '^ +', '') AS first_device_type, regexp_replace(first_browser, '^ +', '') AS first_browser
+FROM u
+"""
+
+FIRST_ACTIVE_AS_WRITTEN_SQL = """
+WITH u AS (SELECT id, date_account_created, timestamp_first_active FROM train_users
+           UNION ALL SELECT id, date_account_created, timestamp_first_active FROM test_users)
+SELECT id, make_timestamp(CAST(timestamp_first_active // 1000 AS BIGINT)) AS first_active_ns,
+  CAST(floor((epoch_us(CAST(CAST(try_strptime(date_account_created, '%Y-%m-%d') AS DATE) AS TIMESTAMP)) - timestamp_first_active // 1000) / 86400000000.0) AS BIGINT) AS time_lag_ns
+FROM u
+"""
