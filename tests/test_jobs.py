@@ -135,3 +135,21 @@ def test_label_index_decodes(spark, tiny_dir):
     li = users.label_index(spark, tiny_dir).orderBy("label_index").collect()
     labels = [r["country"] for r in li]
     assert labels == sorted(labels, key=lambda s: s.encode()) and [r["label_index"] for r in li] == list(range(len(li)))
+
+
+def test_saved_boosted_model_scores_like_the_fit(spark, tiny_dir):
+    from tripcast.plans.users import stacked
+    from tripcast.settings import scratch_path
+
+    params = BoostParams(rounds=4, max_depth=3)
+    feats, layout = boosted.prepare(spark, tiny_dir)
+    model, probs, classes = boosted.fit_and_score(feats, layout, "is_train", ~F.col("is_train"), params)
+    path = scratch_path(spark, "saved-model-test")
+    boosted.save_model(model, layout, path, spark)
+    model2, layout2 = boosted.load_model(path, spark)
+    test_feats = feats.where(~F.col("is_train"))
+    again = {r["id"]: r["probs"] for r in boosted.score_with_model(model2, layout2, test_feats).collect()}
+    first = {r["id"]: r["probs"] for r in probs.collect()}
+    assert set(again) == set(first) == {r[0] for r in stacked(spark, tiny_dir).where("not is_train").select("id").collect()}
+    for i in first:
+        assert np.allclose(first[i], again[i], rtol=0, atol=1e-12)

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from tripcast.models.boosting import BoostParams, fit_boosted_trees, state_probabilities
 from tripcast.models.kernel_svm import FourierFeatures, KernelSVM

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.operators.order import exact_median, kth_values
+from tripcast.operators.order import exact_median
 from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect
 
 # Pause rules on gaps between actions (seconds): name, comparison, bound.
@@ -185,7 +185,6 @@ __all__ = [
     "group_stats",
     "group_threshold_counts",
     "group_top_value",
-    "kth_values",
     "pivot_count",
     "pivot_sum",
     "profile_table",

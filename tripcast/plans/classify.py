@@ -9,6 +9,7 @@ fitted model is never re-run to read its output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def top5_from_scores(scores: DataFrame, class_names: list[str], value: str, rel_
 
 
 def _nb_inputs(users: DataFrame, fit_flag: str = "is_train"):
-    rows = tree_nb_rows(users, fit_flag)
+    # The sparse rows (about a dozen per user) feed several small jobs; keep them.
+    rows = tree_nb_rows(users, fit_flag).persist(StorageLevel.MEMORY_AND_DISK)
     fit_users = users.where(F.col(fit_flag))
     labels = fit_users.select("id", F.col("country_destination").alias("country"))
     class_names = collect_labels(fit_users)
@@ -186,7 +188,7 @@ def decision_tree_probability_table(users: DataFrame, fit_flag: str, score_flag_
     from tripcast.models.spark_models import feature_list, fit_decision_tree, probability_arrays, vectors
     from tripcast.operators.encode import label_encode
 
-    rows = tree_nb_rows(users, fit_flag)
+    rows = tree_nb_rows(users, fit_flag).persist(StorageLevel.MEMORY_AND_DISK)
     names = feature_list(rows)
     fit_users = users.where(F.col(fit_flag))
     classes = collect_labels(fit_users)
@@ -244,8 +246,8 @@ def logistic_probability_table(fit_users: DataFrame, score_users: DataFrame, nam
     from tripcast.operators.filters import drop_sentinel_rows
 
     kept = drop_sentinel_rows(fit_users)
-    rows_fit = logistic_rows(kept)
-    rows_score = logistic_rows(score_users)
+    rows_fit = logistic_rows(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    rows_score = logistic_rows(score_users).persist(StorageLevel.MEMORY_AND_DISK)
     names = feature_list(rows_fit.unionByName(rows_score))
     classes = collect_labels(kept)
     train = label_encode(vectors(rows_fit, kept.select("id", "country_destination"), names), "country_destination", classes).cache()

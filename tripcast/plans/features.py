@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import at_or_above, blank_substring, clean_age
 from tripcast.operators.aggregate import unpivot_values
-from tripcast.operators.encode import collect_vocabulary, fit_one_hot_vocabulary, one_hot, one_hot_positions
+from tripcast.operators.encode import collect_vocabulary, fit_one_hot_vocabulary, one_hot_positions
 from tripcast.plans.sessions import (
     MAP_COLUMNS,
     STAT_COLUMNS,

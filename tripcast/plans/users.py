@@ -29,7 +29,7 @@ from tripcast.sources.tables import (
     read_test_users,
     read_train_users,
 )
-from tripcast.settings import FILL_DATE, FILL_FLOAT, FILL_INT, FILL_TEXT
+from tripcast.settings import FILL_DATE, FILL_FLOAT, FILL_INT
 
 STACKED_COLUMNS = ["id", "is_train"] + [f.name for f in TRAIN_USERS_SCHEMA.fields if f.name != "id"]
 
