@@ -193,3 +193,15 @@ def test_kmeans_from_distances_recovers_planted_columns():
     for i, n in enumerate(names):
         groups.setdefault(i % 3, set()).add(assign[n])
     assert all(len(g) == 1 for g in groups.values()) and len({next(iter(g)) for g in groups.values()}) == 3
+
+
+def test_kernel_svm_one_vs_one_votes_on_three_rings(spark):
+    rng = np.random.default_rng(12)
+    n = 360
+    lab = np.arange(n) % 3
+    r = np.array([1.0, 3.0, 5.0])[lab] + rng.normal(0, 0.1, n)
+    a = rng.uniform(0, 2 * np.pi, n)
+    df = spark.createDataFrame([(float(x), float(z), float(l)) for x, z, l in zip(r * np.cos(a), r * np.sin(a), lab)], "x double, z double, label double")
+    svm = KernelSVM(["x", "z"], cost=10.0, gamma=1.0, dim=200, max_iter=100, multiclass="ovo").fit(df)
+    pred = svm.predict(df, ["label"]).collect()
+    assert np.mean([p["prediction"] == p["label"] for p in pred]) > 0.9
