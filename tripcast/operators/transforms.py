@@ -134,7 +134,7 @@ def ordinal_encode_shared(df: DataFrame, cols: list[str], order_cols: list[str],
     from tripcast.operators.aggregate import unpivot_values
 
     pos = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    long = unpivot_values(df, [], cols, "column_name", "value", extra=order_cols)
+    long = unpivot_values(df, [], cols, "column_name", "value", extra=order_cols).where(F.col("value").isNotNull())
     first = long.groupBy("column_name", "value").agg(F.min(F.struct(*order_cols)).alias("first"))
     seen = first.select(F.element_at(pos, F.col("column_name")).alias("column_position"), "value", "first")
     start = 0
