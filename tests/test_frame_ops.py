@@ -28,6 +28,7 @@ def test_csv_round_trip_keeps_order_and_nulls(spark):
 
 def test_csv_trim_drops_spaces_after_delimiters(spark):
     d = tempfile.mkdtemp(prefix="csv-")
+    # A made-up export with spaces after the delimiter.
     with open(os.path.join(d, "t.csv"), "w") as f:
         f.write("id,lang\nu1, en\nu2,EN \n")
     rows = csv_scan_trim(spark, d, schema="id string, lang string").collect()

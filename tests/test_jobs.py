@@ -29,11 +29,11 @@ def _check_ranked(spark, tiny_dir, ranked):
 
 
 @pytest.mark.parametrize("job", [classify.naive_bayes_top5, classify.decision_tree_top5, classify.logistic_top5, classify.language_prior_top5])
-def test_top5_shape(spark, tiny_dir, job):
+def test_ranked_shape(spark, tiny_dir, job):
     _check_ranked(spark, tiny_dir, job(spark, tiny_dir))
 
 
-def test_boosted_top5_shape_and_probabilities(spark, tiny_dir):
+def test_boosted_ranking_shape_and_probabilities(spark, tiny_dir):
     p = BoostParams(rounds=3, max_depth=3)
     _check_ranked(spark, tiny_dir, boosted.boosted_trees_top5(spark, tiny_dir, p))
     probs = boosted.boosted_trees_probabilities(spark, tiny_dir, p)

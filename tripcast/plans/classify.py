@@ -50,7 +50,7 @@ def score_arrays(scores: DataFrame, class_names: list[str], value: str, out: str
     return g.select("id", F.transform("_a", lambda e: e["v"]).alias(out))
 
 
-def top5_from_scores(scores: DataFrame, class_names: list[str], value: str, rel_tol: float = 0.0, k: int = 5) -> DataFrame:
+def ranked_from_scores(scores: DataFrame, class_names: list[str], value: str, rel_tol: float = 0.0, k: int = 5) -> DataFrame:
     arr = score_arrays(scores, class_names, value)
     return ranked_rows(top_k_classes(arr, "scores", class_names, k, rel_tol=rel_tol), "id")
 
@@ -93,7 +93,7 @@ def naive_bayes_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def naive_bayes_ranking(users: DataFrame, fit_flag: str, score_flag_col) -> DataFrame:
     scores, classes = _nb_scores(users, fit_flag, score_flag_col)
-    return top5_from_scores(scores, classes, "log_score", rel_tol=NB_TIE_TOLERANCE)
+    return ranked_from_scores(scores, classes, "log_score", rel_tol=NB_TIE_TOLERANCE)
 
 
 def naive_bayes_top5(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def column_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_feature_clusters(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
-    """k-means of the feature columns (each column one point), as the plotting call does as written."""
+    """k-means of the feature columns, each column taken as one point with a coordinate per row."""
     dist = {(r["col_a"], r["col_b"]): r["sq_distance"] for r in column_pair_distances(spark, tables_dir).collect()}
     assign = kmeans_from_distances(CLUSTER_FEATURES, dist, k, seed)
     return spark.createDataFrame([(f, c) for f, c in assign.items()], "feature string, cluster bigint")
