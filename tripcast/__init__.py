@@ -17,3 +17,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Spark ships the functions of mapInArrow and pandas UDFs to Python workers.
+# Pickling this package's code by value lets those workers run it even where
+# the package is not installed or not on their import path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
