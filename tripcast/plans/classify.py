@@ -280,3 +280,23 @@ def logistic_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = rank_probability_arrays(probs, classes)
     write_ranked_csv(ranked, "logistic-top5")
     return ranked
+
+
+def _naive_bayes_parameters_sql() -> str:
+    from tripcast.plans.features import TREE_NB_FEATURE_ROWS_SQL
+
+    return "WITH r AS (" + TREE_NB_FEATURE_ROWS_SQL + """),
+tr AS (SELECT id, country_destination AS country FROM train_users),
+n AS (SELECT count(*) AS n FROM tr),
+nc AS (SELECT country, count(*) AS n_c FROM tr GROUP BY 1),
+f AS (SELECT DISTINCT feature FROM r),
+s AS (SELECT tr.country, r.feature, sum(r.value) AS s1, sum(r.value * r.value) AS s2 FROM r JOIN tr USING (id) GROUP BY 1, 2),
+t AS (SELECT r.feature, sum(r.value) AS t1, sum(r.value * r.value) AS t2 FROM r JOIN tr USING (id) GROUP BY 1),
+e AS (SELECT 1e-9 * max(greatest(0, (t2 - t1 * t1 / n) / n)) AS eps FROM t, n)
+SELECT nc.country, f.feature, nc.n_c / n.n AS prior, coalesce(s.s1, 0) / nc.n_c AS mean,
+  greatest(0, (coalesce(s.s2, 0) - coalesce(s.s1, 0) * coalesce(s.s1, 0) / nc.n_c) / nc.n_c) + e.eps AS variance
+FROM nc CROSS JOIN f CROSS JOIN n CROSS JOIN e LEFT JOIN s ON s.country = nc.country AND s.feature = f.feature
+"""
+
+
+NAIVE_BAYES_PARAMETERS_SQL = _naive_bayes_parameters_sql()
