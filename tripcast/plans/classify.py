@@ -300,3 +300,18 @@ FROM nc CROSS JOIN f CROSS JOIN n CROSS JOIN e LEFT JOIN s ON s.country = nc.cou
 
 
 NAIVE_BAYES_PARAMETERS_SQL = _naive_bayes_parameters_sql()
+
+
+def _naive_bayes_class_scores_sql() -> str:
+    from tripcast.plans.features import TREE_NB_FEATURE_ROWS_SQL
+
+    return "WITH p AS (" + NAIVE_BAYES_PARAMETERS_SQL + "), x AS (" + TREE_NB_FEATURE_ROWS_SQL + """),
+te AS (SELECT id FROM test_users),
+g AS (SELECT te.id, p.country, p.prior, p.mean, p.variance, coalesce(x.value, 0) AS v
+      FROM te CROSS JOIN p LEFT JOIN x ON x.id = te.id AND x.feature = p.feature)
+SELECT id, country, ln(max(prior)) + sum(-0.5 * ln(2 * pi() * variance) - (v - mean) * (v - mean) / (2 * variance)) AS log_score
+FROM g GROUP BY id, country
+"""
+
+
+NAIVE_BAYES_CLASS_SCORES_SQL = _naive_bayes_class_scores_sql()
