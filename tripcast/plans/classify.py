@@ -315,3 +315,13 @@ FROM g GROUP BY id, country
 
 
 NAIVE_BAYES_CLASS_SCORES_SQL = _naive_bayes_class_scores_sql()
+
+
+LANGUAGE_PRIOR_TOP5_SQL = """
+WITH g AS (SELECT country_destination AS c, count(*) AS gc FROM train_users GROUP BY 1),
+l AS (SELECT language, country_destination AS c, count(*) AS lc FROM train_users GROUP BY 1, 2),
+te AS (SELECT id, language FROM test_users),
+s AS (SELECT te.id, g.c, coalesce(l.lc, 0) AS lc, g.gc FROM te CROSS JOIN g LEFT JOIN l ON l.language = te.language AND l.c = g.c),
+r AS (SELECT id, c, row_number() OVER (PARTITION BY id ORDER BY lc DESC, gc DESC, c DESC) AS rk FROM s)
+SELECT id, CAST(rk AS BIGINT) AS rank, c AS country FROM r WHERE rk <= least(5, (SELECT count(*) FROM g))
+"""
