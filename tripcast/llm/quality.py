@@ -1,10 +1,11 @@
-"""Quality rules on whole texts, with an isolation forest over the rule statistics.
+"""Quality rules on whole texts, with isolation forests over the rule statistics.
 
 Two plain rules reject a text outright: too few words, or mostly repeated
-three-word windows.  The rest is judged by an isolation forest: random splits
+three-word windows.  The rest is judged by isolation forests: random splits
 separate unusual statistics after few steps, so a short mean path means an
-unusual document.  The score above which a document is rejected comes from
-labelled rows.
+unusual document.  Unusual is not always bad (a poem repeats its lines), so
+related statistics have a forest of their own, and the score above which each
+forest rejects a document comes from labelled rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
+# Which of the features each forest sees.
+VIEWS = {"symbols": [1], "word_length": [0], "repetition": [2, 3]}
 
 
 def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -159,58 +162,63 @@ def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A forest and the score from which a document is rejected; without a forest only the plain rules hold."""
+    """For each view its forest and the score from which a document is rejected; without forests only the plain rules hold."""
 
-    forest: IsolationForest | None
-    threshold: float
+    forests: dict[str, tuple[IsolationForest, float]]
 
-    def score(self) -> Column:
+    def score(self, view: str) -> Column:
         """Anomaly score of a row that holds the columns of `COUNTS`."""
-        if self.forest is None:
-            return F.lit(0.0)
-        forest = self.forest
+        forest = self.forests[view][0]
 
         @F.arrow_udf("double")
         def score(*columns: pa.Array) -> pa.Array:
             return pa.array(forest.score(np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])))
 
-        return score(*_features())
+        return score(*[_features()[k] for k in VIEWS[view]])
 
 
-def fit_quality_model(stats: DataFrame, labels: DataFrame, trees: int = 100, sample: int = 256, max_lost: float = 0.002) -> QualityModel:
-    """Grow the forest and choose its threshold.
+def fit_quality_model(stats: DataFrame, labels: DataFrame, trees: int = 100, sample: int = 256, max_lost: float = 0.001) -> QualityModel:
+    """Grow the forests and choose their thresholds.
 
-    `stats` has doc_id and the columns of `COUNTS`.  The forest sees at most
+    `stats` has doc_id and the columns of `COUNTS`.  The forests see at most
     trees * sample documents that pass the plain rules, chosen by a hash of
-    doc_id.  The threshold is the one that rejects most rows labelled quality 0
+    doc_id.  A threshold is the one that rejects most rows labelled quality 0
     beyond those it rejects of quality 1, while losing at most the share
-    `max_lost` of the latter; all labelled rows count.  Without documents or
-    labels nothing more is rejected.
+    `max_lost` of the latter; all labelled rows count.  A forest that can't do so
+    rejects nothing, and so does one without documents or labels.
     """
     passed = stats.filter(~base_failed())
     chosen = passed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trees * sample)
     rows = np.array([tuple(r) for r in chosen.select(*_features()).collect()], dtype=float)
     if not len(rows):
-        return QualityModel(None, np.inf)
-    forest = grow_forest(rows, trees, sample)
-    steps = 1000
+        return QualityModel({})
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    scored = passed.join(known, "doc_id").withColumn("bin", F.floor(QualityModel(forest, np.inf).score() * steps))
-    bins = scored.groupBy("bin").agg(F.sum("quality").alias("good"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("bin")).collect()
-    allowed = max_lost * sum(r["good"] for r in bins)
-    good = bad = best = 0
-    threshold = np.inf
-    for r in bins:
-        good, bad = good + r["good"], bad + r["n"] - r["good"]
-        if good <= allowed and bad - good > best:
-            best, threshold = bad - good, r["bin"] / steps
-    return QualityModel(forest, float(threshold))
+    rest = passed.join(known, "doc_id")
+    model, steps = QualityModel({}), 1000
+    for view, use in VIEWS.items():
+        model.forests[view] = (grow_forest(rows[:, use], trees, sample), np.inf)
+        scored = rest.withColumn("_score", model.score(view))
+        counted = scored.groupBy(F.floor(F.col("_score") * steps).alias("bin")).agg(F.sum("quality").alias("good"), F.count(F.lit(1)).alias("n"))
+        counted = counted.orderBy(F.desc("bin")).collect()
+        allowed = max_lost * sum(r["good"] for r in counted)
+        good = bad = best = 0
+        for r in counted:
+            good, bad = good + r["good"], bad + r["n"] - r["good"]
+            if good <= allowed and bad - good > best:
+                best = bad - good
+                model.forests[view] = (model.forests[view][0], r["bin"] / steps)
+        # The next forest has to earn its threshold on what this one lets through.
+        rest = scored.filter(F.col("_score") < model.forests[view][1]).drop("_score")
+    return model
 
 
 def judge(stats: DataFrame, model: QualityModel) -> DataFrame:
-    """Adds base_failed, anomaly (the forest's score) and kept."""
-    judged = stats.withColumn("base_failed", base_failed()).withColumn("anomaly", model.score())
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < F.lit(model.threshold)))
+    """Adds base_failed, each forest's score (anomaly_symbols and so on) and kept."""
+    scores = {f"anomaly_{v}": model.score(v) for v in model.forests}
+    kept = ~F.col("base_failed")
+    for view, (_, threshold) in model.forests.items():
+        kept = kept & (F.col(f"anomaly_{view}") < F.lit(float(threshold)))
+    return stats.withColumn("base_failed", base_failed()).withColumns(scores).withColumn("kept", kept)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
