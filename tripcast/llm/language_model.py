@@ -31,7 +31,8 @@ CLASS_SIZE = 32
 # Hashed rows of weights for classes and for words within a class.
 CLASS_ROWS = 1 << 13
 WORD_ROWS = 1 << 14
-STEP_TOKENS = 32_768
+# Few enough for their scores to stay in a core's cache.
+STEP_TOKENS = 4096
 LEARNING_RATE = 1.0
 ROUNDS = 2
 # Words with at least this share of all tokens are known to every task: a million at most.
