@@ -90,13 +90,13 @@ def _level(docs: DataFrame, before: int | None, length: int, after: int | None)
 def _shared(windows: DataFrame, later_only: bool) -> DataFrame:
     """doc_id and `left`: its windows that other documents hold too, or (`later_only`) that an earlier one holds.
 
-    First and last document of each window are found by partial aggregation, so a passage
+    Windows are counted, or their first document found, by partial aggregation, so a passage
     in very many documents costs one row per task.  The join can split such a passage.
     """
-    ends = windows.groupBy("hash").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).filter("_first <> _last")
-    found = windows.join(ends, "hash")
     if later_only:
-        found = found.filter("doc_id > _first")
+        found = windows.join(windows.groupBy("hash").agg(F.min("doc_id").alias("_first")), "hash").filter("doc_id > _first")
+    else:
+        found = windows.join(windows.groupBy("hash").count().filter("count > 1").select("hash"), "hash")
     return found.groupBy("doc_id").agg(F.collect_set("hash").alias("left"))
 
 
@@ -159,8 +159,8 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     left = repeated_passages(docs, n).withColumnRenamed("doc_id", "_of")
-    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row")
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("_id"), F.col("text").alias("_text"), row)
-    cut = rows.join(left, F.col("_id") == F.col("_of"), "left").select("_row", _cut(F.col("_text"), F.col("left"), n).alias("_cut"))
+    rest = [F.col(f"`{c}`") for c in columns if c != "text"]
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("_id"), "text", F.struct(*rest).alias("_row"))
+    cut = rows.join(left, F.col("_id") == F.col("_of"), "left").select("_row", _cut(F.col("text"), F.col("left"), n).alias("_cut"))
     plain = [F.col("_cut.text").alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in columns]
     return cut.select(*plain, "_cut.n_words", "_cut.n_removed")
