@@ -21,13 +21,15 @@ from tripcast.llm.words import Words, mix, signed, text_pieces
 
 WINDOW = 13
 SHORTEST = 8
+# Shorter windows only decide what is looked at again, so 48 bits of their hashes do.
+SHORT_HASH = np.uint64((1 << 48) - 1)
 
 
 def window_lengths(n: int, shortest: int = SHORTEST) -> list[int]:
-    """Lengths from at most `shortest` words up to `n`, each at most twice the one before."""
+    """Lengths from at most `shortest` words up to `n`, each about twice the one before."""
     lengths = [n]
     while lengths[0] > shortest:
-        lengths.insert(0, (lengths[0] + 1) // 2)
+        lengths.insert(0, lengths[0] // 2)
     return lengths
 
 
@@ -42,7 +44,7 @@ def _smallest_inside(words: Words, short: int, long: int) -> tuple[np.ndarray, n
         other = short_hash[at + k]
         less = other < best
         best[less], place[less] = other[less], at[less] + k
-    return at, place, best
+    return at, place, best & SHORT_HASH
 
 
 def _survives(words: Words, at: np.ndarray, found: np.ndarray, left: pa.Array | None) -> np.ndarray:
@@ -102,11 +104,12 @@ def _shared(windows: DataFrame, later_only: bool) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     """doc_id and `left`: hashes of its windows of `n` words that also start in a document with a smaller doc_id."""
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     lengths = window_lengths(n)
     left, before = None, None
     for length, after in zip(lengths, lengths[1:] + [None]):
-        source = texts if left is None else texts.join(left, "doc_id")
+        # A left join, so that Spark can send the texts once for this and for the final cut.
+        source = texts if left is None else texts.join(left, "doc_id", "left")
         left, before = _shared(_level(source, before, length, after), later_only=after is None), length
     return left
 
@@ -158,9 +161,8 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     and count for no other row; rows that repeat a doc_id are one document.
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
-    left = repeated_passages(docs, n).withColumnRenamed("doc_id", "_of")
-    rest = [F.col(f"`{c}`") for c in columns if c != "text"]
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("_id"), "text", F.struct(*rest).alias("_row"))
-    cut = rows.join(left, F.col("_id") == F.col("_of"), "left").select("_row", _cut(F.col("text"), F.col("left"), n).alias("_cut"))
-    plain = [F.col("_cut.text").alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in columns]
+    left = repeated_passages(docs, n).select(F.col("doc_id").alias("_of"), F.col("left").alias("_left"))
+    rows = docs.select(*[F.col(f"`{c}`") for c in columns])
+    cut = rows.join(left, F.col("doc_id").cast("bigint") == F.col("_of"), "left").withColumn("_cut", _cut(F.col("text"), F.col("_left"), n))
+    plain = [F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns]
     return cut.select(*plain, "_cut.n_words", "_cut.n_removed")
