@@ -5,7 +5,8 @@ length would send every word of the corpus over the network, so lengths grow by
 doubling.  Short windows come first, and only some of them: from each window of
 the next length the one with the smallest hash, which equal windows share.
 Those found in one document alone are dropped.  What is left is extended to
-about twice the length, and so on up to the full one.
+about twice the length, and so on up to the full one.  Texts that repeat an
+earlier text as a whole are recognised by their hashes and need no windows.
 """
 
 from __future__ import annotations
@@ -102,30 +103,55 @@ def _shared(windows: DataFrame, later_only: bool) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_set("hash").alias("left"))
 
 
-def repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
-    """doc_id and `left`: hashes of its windows of `n` words that also start in a document with a smaller doc_id."""
+def repeated_texts(texts: DataFrame) -> DataFrame:
+    """doc_id and `copied`: hashes of its texts that a document with a smaller doc_id has too.
+
+    Null texts and those that stand in one document alone are left out.
+    """
+    hashed = texts.filter("text is not null").select("doc_id", _text_hash().alias("hash"), F.xxhash64(F.lit("b"), "text").alias("more"))
+    first = hashed.groupBy("hash", "more").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).filter("_first <> _last")
+    return hashed.join(first, ["hash", "more"]).filter("doc_id > _first").groupBy("doc_id").agg(F.collect_set("hash").alias("copied"))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text")
+
+
+def _is_copied() -> Column:
+    return F.coalesce(F.array_contains("copied", _text_hash()), F.lit(False))
+
+
+def repeated_passages(docs: DataFrame, copies: DataFrame, n: int = WINDOW) -> DataFrame:
+    """doc_id and `left`: hashes of its windows of `n` words that also start in a document with a smaller doc_id.
+
+    Texts listed in `copies` (see `repeated_texts`) are left out: the first of their kind stands for them.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     lengths = window_lengths(n)
     left, before = None, None
     for length, after in zip(lengths, lengths[1:] + [None]):
-        # A left join, so that Spark can send the texts once for this and for the final cut.
-        source = texts if left is None else texts.join(left, "doc_id", "left")
+        source = texts
+        if left is not None:
+            # Left joins, so that Spark can send the texts once for this and for the final cut.
+            source = texts.join(left, "doc_id", "left").join(copies, "doc_id", "left")
+            source = source.select("doc_id", F.when(~_is_copied(), F.col("text")).alias("text"), "left")
         left, before = _shared(_level(source, before, length, after), later_only=after is None), length
     return left
 
 
-def _cut(text: Column, left: Column, n: int) -> Column:
-    """Number of words, number removed, and the other words joined by one space."""
+def _cut(text: Column, left: Column, copied: Column, n: int) -> Column:
+    """Number of words, number removed, and the other words joined by one space; a copied text loses every window."""
 
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, text: string>")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, lists, whole in batches:
+            whole = whole.to_numpy(zero_copy_only=False)
             counts, removed, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for begin, end, raw, offsets in text_pieces(texts):
                 words = Words(raw, offsets)
                 gone = np.zeros(len(words.hash), dtype=bool)
                 at, found = words.windows(n)
-                at = at[_survives(words, at, found, lists[begin:end])]
+                at = at[_survives(words, at, found, lists[begin:end]) | whole[begin:end][words.text[at]]]
                 for k in range(n):
                     gone[at + k] = True
                 total = np.concatenate([[0], np.cumsum(gone)])
@@ -135,7 +161,7 @@ def _cut(text: Column, left: Column, n: int) -> Column:
             columns = [pa.array(np.concatenate(counts), pa.int64()), pa.array(np.concatenate(removed), pa.int64()), pa.array(kept, pa.string())]
             yield pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
 
-    return cut(text, left)
+    return cut(text, left, copied)
 
 
 def _joined(words: Words, keep: np.ndarray) -> list[str]:
@@ -161,8 +187,11 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     and count for no other row; rows that repeat a doc_id are one document.
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
-    left = repeated_passages(docs, n).select(F.col("doc_id").alias("_of"), F.col("left").alias("_left"))
-    rows = docs.select(*[F.col(f"`{c}`") for c in columns])
-    cut = rows.join(left, F.col("doc_id").cast("bigint") == F.col("_of"), "left").withColumn("_cut", _cut(F.col("text"), F.col("_left"), n))
+    copies = repeated_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
+    left = repeated_passages(docs, copies, n).select(F.col("doc_id").alias("_of"), F.col("left").alias("_left"))
+    copies = copies.select(F.col("doc_id").alias("_copy"), "copied")
+    number = F.col("doc_id").cast("bigint")
+    rows = docs.select(*[F.col(f"`{c}`") for c in columns]).join(left, number == F.col("_of"), "left").join(copies, number == F.col("_copy"), "left")
+    cut = rows.withColumn("_cut", _cut(F.col("text"), F.col("_left"), _is_copied(), n))
     plain = [F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns]
     return cut.select(*plain, "_cut.n_words", "_cut.n_removed")
