@@ -26,6 +26,20 @@ def test_csv_round_trip_keeps_order_and_nulls(spark):
     assert [tuple(r) for r in back.collect()] == [("a", 1, 1.5), ("b", 2, None), ("c", None, 2.0)]
 
 
+def test_csv_round_trip_keeps_quotes_breaks_and_spaces(spark):
+    texts = ['say ""hi"", "x"', "a,b", "two\nlines", " en", "Kestrel ", 'back\\slash"', "é"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    csv_sink(df, path, ["n"])
+    assert [r["text"] for r in csv_scan(spark, path, schema=df.schema).orderBy("n").collect()] == texts
+
+
+def test_align_columns_with_dots(spark):
+    left, right = align_columns(spark.createDataFrame([(1,)], ["a.b"]), spark.createDataFrame([(2,)], ["c`d"]))
+    assert left.columns == right.columns == ["a.b", "c`d"]
+    assert [tuple(r) for r in left.union(right).collect()] == [(1, 0), (0, 2)]
+
+
 def test_csv_trim_drops_spaces_after_delimiters(spark):
     d = tempfile.mkdtemp(prefix="csv-")
     # A made-up export with spaces after the delimiter.

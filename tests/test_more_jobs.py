@@ -7,8 +7,10 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripcast.plans import classify, clustering, events, sessions
+from tripcast.operators import transforms
+from tripcast.plans import classify, clustering, events, features, sessions
 from tripcast.plans.features import tree_nb_feature_rows
+from tripcast.settings import scratch_path
 from tripcast.sources import loaders
 from tripcast.sources.tables import read_sessions, read_test_users, read_train_users
 
@@ -76,7 +78,7 @@ def test_loaders_quarantine_and_keep_text(spark, tiny_dir):
     raw = read_train_users(spark, tiny_dir)
     assert typed.schema["date_account_created"].dataType.simpleString() == "date"
     assert typed.schema["timestamp_first_active"].dataType.simpleString() == "timestamp_ntz"
-    assert typed.count() + 0 <= raw.count()
+    assert 0.95 * raw.count() <= typed.count() <= raw.count()
     assert sorted(r.first_browser for r in typed.select("first_browser").collect()) == sorted(
         r.first_browser for r in raw.join(typed.select("id"), "id").select("first_browser").collect()
     )
@@ -85,13 +87,38 @@ def test_loaders_quarantine_and_keep_text(spark, tiny_dir):
 
 
 def test_wide_session_table_matches_maps(spark, tiny_dir):
-    wide = {r["user_id"]: r.asDict() for r in sessions.session_features_wide(spark, tiny_dir).collect()}
+    table = sessions.session_features_wide(spark, tiny_dir)
+    name = {(f.metadata["column"], f.metadata["value"]): f.name for f in table.schema if f.metadata.get("column")}
+    wide = {r["user_id"]: r.asDict() for r in table.collect()}
     for r in sessions.session_features(spark, tiny_dir).collect():
         w = wide[r.user_id]
         for k, v in r.action_counts.items():
-            assert w[f"action={k}"] == v
+            assert w[name["action", k]] == v
         for k, v in r.device_secs.items():
-            assert w[f"device_type={k}"] == v
+            assert w[name["device_type", k]] == v
+
+
+def test_wide_tables_can_be_written(spark, sf_dir):
+    """Values that differ in case alone must not give equal column names."""
+    for job in (sessions.session_features_wide, features.one_hot_wide_features):
+        path = scratch_path(spark, "wide-test")
+        table = job(spark, sf_dir)
+        table.write.parquet(path)
+        assert spark.read.parquet(path).count() == table.count() > 0
+
+
+def test_flags_of_values_that_differ_in_case(spark):
+    train = spark.createDataFrame([("en",), ("EN",), (None,)], "lang string")
+    test = spark.createDataFrame([("En",), ("en",)], "lang string")
+    a, b = transforms.one_hot_strings(train, test, ["lang"], [])
+    assert len(a.columns) == 3 and a.columns == b.columns
+    assert [sum(r) for r in a.collect()] == [1, 1, 0] and [sum(r) for r in b.collect()] == [1, 1]
+
+
+def test_submission_files_hold_id_and_country_in_rank_order(spark):
+    ranked = spark.createDataFrame([("b", "US", 1), ("a", "FR", 2), ("a", "US", 1)], "id string, country string, rank int")
+    lines = [r["value"] for r in spark.read.text(classify.write_ranked_csv(ranked, "ranked-test")).collect()]
+    assert [x for x in lines if x != "id,country"] == ["a,US", "a,FR", "b,US"] and "id,country" in lines
 
 
 def test_feature_column_clusters_are_nearest_their_mean(spark, tiny_dir):

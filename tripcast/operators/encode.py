@@ -7,10 +7,11 @@ lookup map, and then only within a size limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.operators.aggregate import unpivot_values
+from tripcast.operators.columns import named, unique_names
 from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect, broadcast_if_small
 
 
@@ -34,9 +35,13 @@ def fit_one_hot_vocabulary(df: DataFrame, cols: list[str], numeric_cols=(), sep:
 
 
 def collect_vocabulary(vocab: DataFrame, limit: int = MAX_DRIVER_ROWS) -> list[tuple]:
-    """(column_name, value, position, flag_name) tuples ordered by position."""
-    rows = bounded_collect(vocab, limit, "one-hot vocabulary")
-    return sorted([(r["column_name"], r["value"], r["position"], r["flag_name"]) for r in rows], key=lambda t: t[2])
+    """(column_name, value, position, flag_name) tuples ordered by position.
+
+    Flag names that differ in case alone are numbered.
+    """
+    rows = sorted(bounded_collect(vocab, limit, "one-hot vocabulary"), key=lambda r: r["position"])
+    names = unique_names([r["flag_name"] for r in rows])
+    return [(r["column_name"], r["value"], r["position"], n) for r, n in zip(rows, names)]
 
 
 def one_hot(df: DataFrame, vocab_rows: list[tuple], keep: list[str]) -> DataFrame:
@@ -45,11 +50,15 @@ def one_hot(df: DataFrame, vocab_rows: list[tuple], keep: list[str]) -> DataFram
     A NULL cell gives 0 in every flag of its column.  Numeric columns are
     compared by their text form.
     """
-    flags = [
-        F.when(F.col(c).cast("string") == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("int").alias(name)
+    return df.select(*[named(k) for k in keep], *value_flags(vocab_rows))
+
+
+def value_flags(vocab_rows: list[tuple]) -> list[Column]:
+    """One 0/1 column per vocabulary value; its metadata names the source column and the value."""
+    return [
+        F.when(named(c).cast("string") == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("int").alias(name, metadata={"column": c, "value": v})
         for c, v, _, name in vocab_rows
     ]
-    return df.select(*[F.col(k) for k in keep], *flags)
 
 
 def one_hot_positions(df: DataFrame, key: list[str], cols: list[str], vocab: DataFrame, out: str = "active") -> DataFrame:

@@ -105,14 +105,13 @@ def one_hot_strings(train: DataFrame, test: DataFrame, cols: list[str], keep: li
     Listed numeric columns are kept as they are (`numeric="keep"`) or dropped
     (`numeric="drop"`); flags missing on one side are added there as 0.
     """
-    def encode(df):
-        text = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
-        nums = [c for c in cols if c not in text]
-        rows = collect_vocabulary(fit_one_hot_vocabulary(df, text))
-        extra = nums if numeric == "keep" else []
-        return one_hot(df, rows, keep + extra)
-
-    return align_columns(encode(train), encode(test), fill=0)
+    text = [c for c in cols if isinstance(train.schema[c].dataType, T.StringType)]
+    extra = [c for c in cols if c not in text] if numeric == "keep" else []
+    own = [{(r[0], r[1]) for r in collect_vocabulary(fit_one_hot_vocabulary(df, text))} for df in (train, test)]
+    # Names are given over both tables, so that a value has the same one in each.
+    both = collect_vocabulary(fit_one_hot_vocabulary(train.select(*text).unionByName(test.select(*text)), text))
+    encoded = [one_hot(df, [r for r in both if (r[0], r[1]) in seen], keep + extra) for df, seen in zip((train, test), own)]
+    return align_columns(*encoded, fill=0)
 
 
 def ordinal_encode(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:

@@ -37,7 +37,7 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 def write_ranked_csv(ranked: DataFrame, name: str) -> str:
     """The submission file: id and country, k rows per user in rank order."""
     path = scratch_path(ranked.sparkSession, name + "-csv")
-    csv_sink(ranked.select("id", "country", "rank"), path, ["id", "rank"])
+    csv_sink(ranked, path, ["id", "rank"], columns=["id", "country"])
     return path
 
 
@@ -160,17 +160,6 @@ def language_prior_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- shared fits
 
-_RESULTS: dict = {}
-
-
-def memoised(spark: SparkSession, key: tuple, build):
-    """Reuse a materialised result within one Spark application."""
-    full = (spark.sparkContext.applicationId,) + key
-    if full not in _RESULTS:
-        _RESULTS[full] = build()
-    return _RESULTS[full]
-
-
 def probs_long(probs: DataFrame, class_names: list[str]) -> DataFrame:
     from tripcast.operators.rank import probabilities_long
 
@@ -200,8 +189,7 @@ def decision_tree_probability_table(users: DataFrame, fit_flag: str, score_flag_
 
 
 def _dt_test_probs(spark: SparkSession, tables_dir: str):
-    return memoised(spark, ("decision_tree", tables_dir), lambda: decision_tree_probability_table(
-        stacked(spark, tables_dir), "is_train", ~F.col("is_train"), "decision-tree-probs"))
+    return decision_tree_probability_table(stacked(spark, tables_dir), "is_train", ~F.col("is_train"), "decision-tree-probs")
 
 
 def decision_tree_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +228,7 @@ def logistic_rows(users: DataFrame) -> DataFrame:
     return long.select("id", F.concat(F.col("column_name"), F.lit("="), F.col("value")).alias("feature"), F.lit(1.0).alias("value"))
 
 
-def logistic_probability_table(fit_users: DataFrame, score_users: DataFrame, name: str, max_iter: int = 100):
+def logistic_probability_table(fit_users: DataFrame, score_users: DataFrame, name: str, max_iter: int = 3000):
     from tripcast.models.spark_models import feature_list, fit_logistic, probability_arrays, vectors
     from tripcast.operators.encode import label_encode
     from tripcast.operators.filters import drop_sentinel_rows
@@ -265,7 +253,7 @@ def _lr_test_probs(spark: SparkSession, tables_dir: str):
         test = users.where(~F.col("is_train")).drop("is_train", "country_destination")
         return logistic_probability_table(train, test, "logistic-probs")
 
-    return memoised(spark, ("logistic", tables_dir), build)
+    return build()
 
 
 def logistic_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

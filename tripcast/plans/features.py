@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import at_or_above, blank_substring, clean_age
 from tripcast.operators.aggregate import unpivot_values
-from tripcast.operators.encode import collect_vocabulary, fit_one_hot_vocabulary, one_hot_positions
+from tripcast.operators.encode import collect_vocabulary, fit_one_hot_vocabulary, one_hot_positions, value_flags
 from tripcast.plans.sessions import (
     MAP_COLUMNS,
     STAT_COLUMNS,
-    feature_name,
+    pivot_columns,
     logged,
     session_feature_table,
 )
@@ -102,16 +102,7 @@ def one_hot_wide_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = user_feature_table(stacked(spark, tables_dir), log)
     vocab_rows = collect_vocabulary(one_hot_vocabulary_table(feats))
     svocab = session_vocabulary(log)
-    map_of = dict(zip(SESSION_CATEGORY_COLUMNS, MAP_COLUMNS))
-    pivots = [
-        F.element_at(F.col(map_of[src]), F.lit(v)).alias(feature_name(src, v))
-        for src in SESSION_CATEGORY_COLUMNS for v in svocab[src]
-    ]
-    flags = [
-        F.when(F.col(c).cast("string") == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("int").alias(name)
-        for c, v, _, name in vocab_rows
-    ]
-    return feats.select("id", "is_train", "country_destination", *NUMERIC_FEATURES, *pivots, *flags)
+    return feats.select("id", "is_train", "country_destination", *NUMERIC_FEATURES, *pivot_columns(svocab), *value_flags(vocab_rows))
 
 
 # The nine text columns the tree and naive Bayes jobs flag, gender blanked first.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import fill_sentinel_text
@@ -22,6 +22,7 @@ from tripcast.operators.aggregate import (
     group_top_value,
     unpivot_values,
 )
+from tripcast.operators.columns import unique_names
 from tripcast.operators.order import with_previous_row
 from tripcast.settings import FILL_FLOAT, MAX_DRIVER_ROWS, bounded_collect
 from tripcast.sources.tables import SESSION_CATEGORY_COLUMNS, read_sessions, read_test_users, read_train_users
@@ -159,6 +160,14 @@ def feature_name(source: str, value: str) -> str:
     return f"{source}={value}"
 
 
+def pivot_columns(values: dict[str, list[str]]) -> list[Column]:
+    """One column per logged value, read from the count maps; its metadata names the source column and the value."""
+    map_of = dict(zip(SESSION_CATEGORY_COLUMNS, MAP_COLUMNS))
+    pairs = [(src, v) for src in SESSION_CATEGORY_COLUMNS for v in values[src]]
+    names = unique_names([feature_name(src, v) for src, v in pairs])
+    return [F.element_at(F.col(map_of[src]), F.lit(v)).alias(n, metadata={"column": src, "value": v}) for (src, v), n in zip(pairs, names)]
+
+
 def session_features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide session table: one column per action, type, detail and device value.
 
@@ -173,13 +182,28 @@ def session_features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
         MAX_DRIVER_ROWS, "session vocabulary",
     )
     by_src = {c: sorted({r["value"] for r in vocab if r["source_column"] == c}) for c in SESSION_CATEGORY_COLUMNS}
-    map_of = dict(zip(SESSION_CATEGORY_COLUMNS, MAP_COLUMNS))
-    cols = [F.col("user_id")]
-    for src in SESSION_CATEGORY_COLUMNS:
-        for v in by_src[src]:
-            cols.append(F.element_at(F.col(map_of[src]), F.lit(v)).alias(feature_name(src, v)))
-    cols += [F.col("most_used_device")] + [F.col(c) for c in STAT_COLUMNS]
-    return feats.select(*cols)
+    return feats.select("user_id", *pivot_columns(by_src), "most_used_device", *STAT_COLUMNS)
+
+
+def device_switch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each user's neighbouring log lines change device; lines without a device are passed over."""
+    log = logged(read_sessions(spark, tables_dir)).select("user_id", "device_type", "row_id")
+    before = F.lag("device_type").over(Window.partitionBy("user_id").orderBy("row_id"))
+    pairs = log.where(F.col("device_type").isNotNull()).select("user_id", (before != F.col("device_type")).alias("switched"))
+    # Users whose lines all lack a device still get a row.
+    pairs = pairs.unionByName(log.where(F.col("device_type").isNull()).select("user_id", F.lit(None).cast("boolean").alias("switched")))
+    counts = pairs.groupBy("user_id").agg(F.count("switched").alias("n_pairs"), F.count_if("switched").alias("n_switches"))
+    return counts.withColumn("switch_rate", F.try_divide(F.col("n_switches").cast("double"), F.col("n_pairs")))
+
+
+DEVICE_SWITCH_RATE_SQL = """
+WITH d AS (SELECT user_id, device_type, lag(device_type) OVER (PARTITION BY user_id ORDER BY row_id) AS before
+           FROM user_sessions WHERE user_id IS NOT NULL AND device_type IS NOT NULL),
+c AS (SELECT user_id, count(before) AS n_pairs, count(*) FILTER (WHERE before <> device_type) AS n_switches FROM d GROUP BY 1)
+SELECT u.user_id, coalesce(n_pairs, 0) AS n_pairs, coalesce(n_switches, 0) AS n_switches,
+       CASE WHEN n_pairs > 0 THEN n_switches / n_pairs END AS switch_rate
+FROM (SELECT DISTINCT user_id FROM user_sessions WHERE user_id IS NOT NULL) u LEFT JOIN c USING (user_id)
+"""
 
 
 def orphan_session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
