@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import array_to_vector
 
 from tripcast.models.boosting import BoostParams, fit_boosted_trees, state_probabilities
+from tripcast.models.decision_tree import tree_probabilities
 from tripcast.models.kernel_svm import FourierFeatures, KernelSVM
 from tripcast.models.kmeans import kmeans_from_distances, kmeans_rows
 from tripcast.models.naive_bayes import fit_gaussian_nb, log_scores
-from tripcast.models.spark_models import fit_decision_tree, fit_logistic
+from tripcast.models.spark_models import fit_logistic
 
 
 def _boost_rows(spark, X, y, missing=None):
@@ -118,15 +120,50 @@ def test_naive_bayes_matches_numpy(spark):
             assert abs(scores[(f"u{i}", classes[c])] - want) <= 1e-9 * max(1.0, abs(want))
 
 
-def test_decision_tree_fits_conflict_free_data(spark):
+def _tree(spark, X, y, classes, **kw):
+    """Class shares per row of X; rows whose label is None are only scored."""
+    rows = [(i, f"f{j}", float(v)) for i, x in enumerate(X) for j, v in enumerate(x)]
+    users = spark.createDataFrame(list(enumerate(y)), "id long, label string")
+    found = tree_probabilities(spark.createDataFrame(rows, "id long, feature string, value double"), users, classes, **kw)
+    return {r["id"]: r["probs"] for r in found.collect()}
+
+
+def test_decision_tree_splits_where_no_single_cut_gains(spark):
+    X = [(0, 0), (0, 1), (1, 0), (1, 1), (1, 1)]
+    got = _tree(spark, X, ["a", "b", "b", "a", None], ["a", "b"])
+    assert got == {0: [1, 0], 1: [0, 1], 2: [0, 1], 3: [1, 0], 4: [1, 0]}
+
+
+def test_decision_tree_shares_leaves_only_between_equal_features(spark):
     rng = np.random.default_rng(4)
-    X = rng.integers(0, 2, size=(80, 6)).astype(float)
-    y = (X[:, 0] * 2 + X[:, 1] + X[:, 2] * X[:, 3]) % 3
-    df = spark.createDataFrame([(list(map(float, x)), float(v)) for x, v in zip(X, y)], "f array<double>, label double")
-    df = df.select(array_to_vector("f").alias("features"), "label")
-    model = fit_decision_tree(df)
-    pred = [r["prediction"] for r in model.transform(df).collect()]
-    assert pred == [float(v) for v in y]
+    # Negative, zero and positive numbers beside flags, and repeated rows with different labels.
+    X = np.c_[rng.integers(-2, 4, 90), rng.integers(0, 2, (90, 3))]
+    y = [str(v) for v in rng.integers(0, 3, 90)]
+    got = _tree(spark, X, y, ["0", "1", "2"])
+    assert _tree(spark, X, y, ["0", "1", "2"], subtree_rows=40) == got
+    for i, x in enumerate(X):
+        same = [y[j] for j in range(len(X)) if (X[j] == x).all()]
+        if len(set(same)) == 1:
+            assert got[i][int(y[i])] == 1
+        else:
+            assert np.allclose(got[i], [same.count(c) / len(same) for c in "012"])
+
+
+@pytest.mark.parametrize("subtree_rows", [0, 100])
+def test_decision_tree_first_cut_has_the_lowest_impurity(spark, subtree_rows):
+    rng = np.random.default_rng(6)
+    grid = rng.permutation([(a, b, c) for a in range(-2, 4) for b in range(-2, 4) for c in range(-2, 4)])
+    X, y = grid[:60], [str(int(a + b > 1) + int(c > 2)) for a, b, c in grid[:60]]
+    cuts = []
+    for j in range(3):
+        for t in np.unique(X[:, j])[1:]:
+            parts = [[v for x, v in zip(X, y) if (x[j] >= t) == side] for side in (False, True)]
+            shares = [[p.count(c) / len(p) for c in "012"] for p in parts]
+            cuts.append((sum(len(p) * sum(q * q for q in s) for p, s in zip(parts, shares)), j, t, shares))
+    _, j, t, shares = max(cuts, key=lambda c: c[0])
+    got = _tree(spark, grid, y + [None] * (len(grid) - 60), ["0", "1", "2"], max_depth=1, subtree_rows=subtree_rows)
+    for i in range(60, len(grid)):
+        assert np.allclose(got[i], shares[int(grid[i][j] >= t)])
 
 
 def test_logistic_gradient_vanishes_at_the_optimum(spark):

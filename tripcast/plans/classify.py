@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.models.decision_tree import tree_probabilities
 from tripcast.models.evaluate import ranking_metrics
 from tripcast.models.naive_bayes import fit_gaussian_nb, log_scores
 from tripcast.operators.encode import collect_labels
@@ -174,18 +175,11 @@ def rank_probability_arrays(probs: DataFrame, class_names: list[str], k: int = 5
 
 
 def decision_tree_probability_table(users: DataFrame, fit_flag: str, score_flag_col, name: str) -> tuple[DataFrame, list[str]]:
-    from tripcast.models.spark_models import feature_list, fit_decision_tree, probability_arrays, vectors
-    from tripcast.operators.encode import label_encode
-
-    rows = tree_nb_rows(users, fit_flag).persist(StorageLevel.MEMORY_AND_DISK)
-    names = feature_list(rows)
-    fit_users = users.where(F.col(fit_flag))
-    classes = collect_labels(fit_users)
-    train = label_encode(vectors(rows, fit_users.select("id", "country_destination"), names), "country_destination", classes)
-    model = fit_decision_tree(train.cache())
-    score = vectors(rows, users.where(score_flag_col).select("id"), names)
-    probs = materialise(probability_arrays(model, score, ["id"]), name)
-    return probs, classes
+    classes = collect_labels(users.where(F.col(fit_flag)))
+    labels = users.select("id", F.when(F.col(fit_flag), F.col("country_destination")).alias("label"))
+    probs = tree_probabilities(tree_nb_rows(users, fit_flag), labels, classes)
+    scored = users.where(score_flag_col).select("id")
+    return materialise(probs.join(scored, "id", "left_semi").select("id", "probs"), name), classes
 
 
 def _dt_test_probs(spark: SparkSession, tables_dir: str):
