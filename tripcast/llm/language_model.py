@@ -158,13 +158,13 @@ class MaxEnt:
         """For each layer: the tokens it covers, weight rows per feature, probabilities and the right column."""
         group = np.minimum(number // CLASS_SIZE, CLASSES)
         rows = [(f & np.uint64(CLASS_ROWS - 1)).astype(np.int64) for f in features]
-        scores = reduce(np.add, (self.by_class[r] for r in rows)) + self.class_bias
+        scores = reduce(np.add, (self.by_class.take(r, axis=0) for r in rows)) + self.class_bias
         yield np.arange(len(number)), self.by_class, rows, self._softmax(scores), group
         inner = np.flatnonzero(group < CLASSES)
         if len(inner):
             own = group[inner].astype(np.uint64) * np.uint64(0x9E3779B1)
             rows = [((f[inner] >> np.uint64(20)) + own & np.uint64(WORD_ROWS - 1)).astype(np.int64) for f in features]
-            scores = reduce(np.add, (self.by_word[r] for r in rows)) + self.word_bias[group[inner]]
+            scores = reduce(np.add, (self.by_word.take(r, axis=0) for r in rows)) + self.word_bias.take(group[inner], axis=0)
             yield inner, self.by_word, rows, self._softmax(scores), number[inner] % CLASS_SIZE
 
     def log10(self, features: list[np.ndarray], number: np.ndarray) -> np.ndarray:
@@ -183,8 +183,15 @@ class MaxEnt:
                 order = np.argsort(row.astype(np.uint16), kind="stable")
                 used = row[order]
                 first = np.flatnonzero(np.concatenate([[True], used[1:] != used[:-1]]))
-                times = np.diff(np.append(first, len(used)))[:, None]
-                table[used[first]] += LEARNING_RATE * np.add.reduceat(gradient[order], first, axis=0) / (times + 3)
+                times = np.diff(np.append(first, len(used)))
+                sums = gradient.take(order[first], axis=0)
+                # Most rows are used once; only the others need adding up.
+                again = np.flatnonzero(times > 1)
+                if len(again):
+                    starts = np.cumsum(times[again]) - times[again]
+                    sums[again] = np.add.reduceat(gradient.take(order[np.repeat(times > 1, times)], axis=0), starts, axis=0)
+                sums *= (LEARNING_RATE / (times + 3)).astype(np.float32)[:, None]
+                table[used[first]] += sums
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
