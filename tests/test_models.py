@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from tripcast.models import boosting
 from tripcast.models.boosting import BoostParams, fit_boosted_trees, state_probabilities
 from tripcast.models.decision_tree import tree_probabilities
 from tripcast.models.kernel_svm import FourierFeatures, KernelSVM
@@ -98,6 +100,19 @@ def test_boosting_training_loss_falls(spark):
     assert losses[1] < losses[0]
 
 
+def test_boosting_sends_one_row_per_node_to_the_driver(spark):
+    rng = np.random.default_rng(12)
+    k, n, params = 2, 400, BoostParams(subsample=1.0, colsample=1.0)
+    trees, mask = boosting._Trees(k, params.max_depth), np.zeros(3, bool)
+    rows = [(i, int(rng.integers(0, k)), [0, 1, 2], rng.integers(0, 9, 3).tolist(), [0.0] * k) for i in range(n)]
+    state = spark.createDataFrame(rows, "key long, y int, idx array<int>, bin array<int>, margin array<double>").repartition(4)
+    sums = state.mapInArrow(boosting._histogram_fn(k, 3, mask, trees, 0, 0, params, np.ones((k, 3), bool)), boosting.HISTOGRAMS)
+    assert sums.count() == 4 * k
+    splits = sums.groupBy(F.floor(F.col("node") / boosting.NODES_PER_GROUP)).applyInArrow(boosting._split_fn(k, 1, 3, mask, params), boosting.SPLITS).collect()
+    assert sorted(r["node"] for r in splits) == [0, 1]
+    assert all(math.isclose(r["H"], n / 4) for r in splits)
+
+
 def test_naive_bayes_matches_numpy(spark):
     rng = np.random.default_rng(2)
     n, d = 60, 4
