@@ -1,8 +1,8 @@
 """Encoders: one-hot vocabularies, label indices and first-appearance codes.
 
 Vocabularies are fitted as small DataFrames by one distributed aggregation.
-They reach the Spark driver only to name wide columns or to build a literal
-lookup map, and then only within a size limit.
+They reach the Spark driver only to name wide columns or to list the labels,
+and then only within a size limit.
 """
 
 from __future__ import annotations
@@ -114,19 +114,16 @@ def shared_codes(first_seen: DataFrame, start: int = 0) -> DataFrame:
     return per_value.select("value", (F.row_number().over(w) + F.lit(start)).cast("bigint").alias("code"))
 
 
-def lookup_map(codes: DataFrame, key: str, value: str, limit: int = MAX_DRIVER_ROWS, where=None):
-    """A literal map column from a small two-column table, size-limited."""
-    src = codes.where(where) if where is not None else codes
-    rows = bounded_collect(src.select(key, value), limit, "lookup table")
-    if not rows:
-        return F.create_map().cast("map<string,bigint>")
-    return F.map_from_arrays(F.array(*[F.lit(r[0]) for r in rows]), F.array(*[F.lit(r[1]) for r in rows]))
+def replace_by_codes(df: DataFrame, cols: list[str], codes: DataFrame) -> DataFrame:
+    """`df` with the values of `cols` replaced by their codes as doubles; values without a code give NULL.
 
-
-def dense_from_long(df: DataFrame, key: list[str], index_col: str, value_col: str, size: int, out: str = "features") -> DataFrame:
-    """Dense array<double> per key from sparse (index, value) rows; absent is 0."""
-    g = df.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct(index_col, value_col))).alias("_m"))
-    return g.select(
-        *key,
-        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))).alias(out),
-    )
+    `codes` has value and code, and column_name where each column has codes of
+    its own.  Every column is one hash join with that small table, so the cost
+    of a row does not grow with the vocabulary.
+    """
+    table = broadcast_if_small(codes)
+    for c in cols:
+        own = table.where(F.col("column_name") == F.lit(c)) if "column_name" in codes.columns else table
+        own = own.select(F.col("value").alias("_value"), F.col("code").cast("double").alias("_code"))
+        df = df.join(own, F.col(c) == F.col("_value"), "left").withColumn(c, F.col("_code")).drop("_value", "_code")
+    return df

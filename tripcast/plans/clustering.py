@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tripcast.functions import date_epoch_seconds, parse_iso_date
 from tripcast.models.kmeans import kmeans_from_distances, kmeans_rows, pair_distances
 from tripcast.operators.aggregate import unpivot_values
-from tripcast.operators.encode import ordinal_codes
+from tripcast.operators.encode import ordinal_codes, replace_by_codes
 from tripcast.operators.filters import drop_null_rows, drop_sentinel_rows, keep_valid_dates
 from tripcast.operators.order import with_position
-from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect, scratch_path
+from tripcast.plans.classify import materialise
+from tripcast.settings import scratch_path
 from tripcast.sources.tables import read_train_users
 
 CLUSTER_TEXT_COLUMNS = [
@@ -40,23 +41,15 @@ def cluster_rows(train: DataFrame) -> DataFrame:
 
 def cluster_matrix(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """(id, row_id, 15 numeric features) with per-column codes looked up from `codes`."""
-    out = [F.col("id"), F.col("row_id")]
-    table = bounded_collect(codes, MAX_DRIVER_ROWS, "per-column codes")
-    for c in CLUSTER_FEATURES:
-        if c in DATE_COLS:
-            out.append(date_epoch_seconds(parse_iso_date(c)).alias(c))
-        elif c in CLUSTER_TEXT_COLUMNS:
-            pairs = [(r["value"], r["code"]) for r in table if r["column_name"] == c]
-            m = F.create_map(*[x for v, k in pairs for x in (F.lit(v), F.lit(k))]) if pairs else F.create_map().cast("map<string,bigint>")
-            out.append(F.element_at(m, F.col(c)).cast("double").alias(c))
-        else:
-            out.append(F.col(c).cast("double").alias(c))
-    return rows.select(*out)
+    dates = {c: date_epoch_seconds(parse_iso_date(c)) for c in DATE_COLS}
+    coded = replace_by_codes(rows.withColumns(dates), CLUSTER_TEXT_COLUMNS, codes)
+    return coded.select("id", "row_id", *[F.col(c) if c in DATE_COLS else F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
 
 
 def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cluster_rows(read_train_users(spark, tables_dir))
-    return cluster_matrix(rows, ordinal_codes(rows, CLUSTER_TEXT_COLUMNS, "row_id")).cache()
+    codes = materialise(ordinal_codes(rows, CLUSTER_TEXT_COLUMNS, "row_id"), "cluster-codes")
+    return cluster_matrix(rows, codes).cache()
 
 
 def per_column_value_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
