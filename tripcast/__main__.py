@@ -2,6 +2,10 @@
 
     python -m tripcast JOB TABLES_DIR OUT_DIR
     python -m tripcast --list
+
+`import_csv` takes a folder of CSV exports instead and writes the tables themselves:
+
+    python -m tripcast import_csv CSV_DIR TABLES_DIR
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from tripcast.plans import boosted, classify, clustering, events, features, sessions, users
 from tripcast.sources import loaders
+from tripcast.sources.exports import import_csv
 
 JOBS = {
     f.__name__: f
@@ -51,12 +56,15 @@ def main(argv=None) -> int:
     ap.add_argument("--list", action="store_true", help="list the jobs")
     args = ap.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, import_csv.__name__])))
         return 0
-    if args.job not in JOBS or not args.tables_dir or not args.out_dir:
+    if args.job not in [*JOBS, import_csv.__name__] or not args.tables_dir or not args.out_dir:
         ap.error("give a job name (see --list), the tables folder and an output folder")
     spark = SparkSession.builder.appName(f"tripcast-{args.job}").getOrCreate()
-    JOBS[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+    if args.job == import_csv.__name__:
+        import_csv(spark, args.tables_dir, args.out_dir)
+    else:
+        JOBS[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
     return 0
 
 
