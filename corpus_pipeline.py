@@ -8,7 +8,6 @@ so a lost executor never sets the pipeline back by more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcast.llm import decontaminate, mixing, near_dedup, quality, sharding
 from tripcast.settings import ensure_checkpoint_dir, scratch_path
