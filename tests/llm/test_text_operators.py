@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripcast.llm import decontaminate, jobs, mixing, near_dedup, quality, secret_scan, sharding, substring_dedup
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -182,6 +183,18 @@ def test_weights_change_over_training(spark):
     assert early / 4000 == pytest.approx(0.625, abs=0.002)
 
 
+def test_shards_keep_the_training_order(spark, tmp_path):
+    """From the first slot of the first shard to the last of the last, copies included."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', int(id % 40) + 1) AS text", "concat('s', id % 3) AS source")
+    mixed = mixing.mix(docs)
+    mixed.write.option("maxRecordsPerFile", 400).parquet(str(tmp_path / "mixed"))
+    placed = corpus_pipeline.cut_shards(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    rows = placed.orderBy("shard", "slot").collect()
+    assert [r["doc_id"] for r in rows] == [r["doc_id"] for r in mixed.collect()]
+    assert {r["shard"] for r in rows} == set(range(8))
+
+
 def test_shards_hold_equal_bytes_and_gapless_slots(spark, no_docs):
     rows = spark.range(20000).selectExpr("id AS doc_id", "repeat('é', int(id % 50)) AS text", "'x' AS shard")
     placed = sharding.shard_documents(rows, 8).collect()

@@ -1,6 +1,6 @@
 """Shards of near-equal bytes by histogram sort.
 
-Documents are ordered by a hash key.  To find where each shard must begin, the
+Documents are ordered by a hash key, or by their places in a stored table.  To find where each shard must begin, the
 exact bytes below a set of candidate keys are counted across all partitions;
 the range that holds a boundary is then probed more finely, until every shard's
 start is close enough to its share.  Only then are the rows exchanged, once.
@@ -9,11 +9,14 @@ start is close enough to its share.  Only then are the rows exchanged, once.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tripcast.settings import bounded_collect
+
 # Each round of probing tells 2**PROBE_BITS keys apart within a range.
 PROBE_BITS = 10
 # Rows of a shard that one task numbers.
@@ -25,6 +28,24 @@ def order_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
+    """Adds `name`, the place of each row in the Parquet table that `docs` was read from.
+
+    Files follow one another by the task numbers in their names, as a sorted
+    table is written.  Places are spread evenly over the positive longs.
+    """
+    file = docs.metadataColumn("_metadata")
+    counts = docs.select(file["file_path"].alias("path"), file["file_name"].alias("file")).groupBy("path", "file").agg(F.count(F.lit(1)).alias("n"))
+    # Numbers are compared as such, since part-100000 stands behind part-99999.
+    part = [F.regexp_extract("file", p, 1).try_cast("bigint").alias(c) for c, p in (("task", r"^part-(\d+)"), ("piece", r"-c(\d+)\."))]
+    files = sorted(bounded_collect(counts.select("path", "n", *part), what="the list of files"), key=lambda r: (r["task"] or 0, r["piece"] or 0, r["path"]))
+    before = [0, *accumulate(r["n"] for r in files)]
+    starts = docs.sparkSession.createDataFrame([(r["path"], b) for r, b in zip(files, before)], "_path string, _before bigint")
+    place = (F.col("_before") + F.col("_row")) * F.lit(((1 << 63) - 1) // max(1, before[-1]))
+    placed = docs.select("*", file["file_path"].alias("_path"), file["row_index"].alias("_row")).join(F.broadcast(starts), "_path")
+    return placed.withColumn(name, place).drop("_path", "_row", "_before")
+
+
 def byte_size(text: Column) -> Column:
     """UTF-8 bytes of the text and one for its end; null counts as empty."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
@@ -87,11 +108,15 @@ def assign_shards(rows: DataFrame, splitters: list[int]) -> DataFrame:
     return numbered.withColumn("slot", F.col("_before") + F.col("_row") - 1).drop("_cell", "_row", "_before")
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001) -> DataFrame:
-    """The columns of `docs` with `shard` and `slot`; existing columns of these names are replaced."""
-    columns = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
-    sized = docs.select(order_key().alias("key"), byte_size(F.col("text")).alias("size"))
-    splitters = find_splitters(sized, shards, tolerance)
+def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.001, order: str | None = None) -> DataFrame:
+    """The columns of `docs` with `shard` and `slot`; existing columns of these names are replaced.
+
+    Shards and slots follow the longs in the column `order`, which is left out
+    of the result, or else a hash order.
+    """
+    columns = [c for c in docs.columns if c.lower() not in ("shard", "slot") and c != order]
+    key = (F.col(order) if order else order_key()).alias("key")
+    splitters = find_splitters(docs.select(key, byte_size(F.col("text")).alias("size")), shards, tolerance)
     packed = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_doc")
-    placed = assign_shards(docs.select(order_key().alias("key"), "doc_id", packed), splitters)
+    placed = assign_shards(docs.select(key, "doc_id", packed), splitters)
     return placed.select("_doc.*", "shard", "slot")
