@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +57,36 @@ def test_probabilities_add_up():
     chance = 10 ** model.log10(features, known)
     chance *= np.where(known == lm.CLASSES * lm.CLASS_SIZE, (np.append(counts, 0) + 0.5) / vocabulary.others(), 1)
     assert chance.sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_context_tells_less_frequent_words_apart(spark):
+    """Each of 6,000 equally frequent words is always followed by the same one."""
+    rng, rows = random.Random(4), []
+    for k in range(1500):
+        at = rng.randrange(6000)
+        rows.append((k, " ".join(f"w{(at + j) % 6000}" for j in range(200))))
+    counts = lm.count_tokens(spark.createDataFrame(rows, "doc_id bigint, text string").select("text"))
+    vocabulary = lm.read_vocabulary(counts)
+    assert len(vocabulary.groups) == 1024
+    assert vocabulary.others() == pytest.approx(vocabulary.everything() + 0.5 * 1023 - sum(
+        n + 0.5 for n, k in zip(vocabulary.counts, vocabulary.numbers) if k < lm.CLASSES * lm.CLASS_SIZE))
+    model = lm.MaxEnt(vocabulary)
+    text, found = zip(*(lm.tokens(lm.Words(raw, offsets, lower=True)) for _, _, raw, offsets in lm.text_pieces(pa.array([t for _, t in rows]))))
+    text, found = np.concatenate(text), np.concatenate(found)
+    number, features = vocabulary.find(found)[2], model.features(text, found)
+    outside = number >= lm.CLASSES * lm.CLASS_SIZE
+    before = model.log10(features, number)[outside].mean()
+    for at in range(0, len(found), lm.STEP_TOKENS):
+        model.step([f[at : at + lm.STEP_TOKENS] for f in features], number[at : at + lm.STEP_TOKENS])
+    assert model.log10(features, number)[outside].mean() > 0.7 * before
+
+
+def test_probabilities_add_up_over_groups():
+    """Over all words of the model and all groups of other words, in any context."""
+    n = lm.CLASSES * lm.CLASS_SIZE
+    groups = np.random.default_rng(1).uniform(1, 90, 1 << 12)
+    vocabulary = lm.Vocabulary(9 * n, n, np.arange(n, dtype=np.uint64), np.full(n, 9), np.arange(n), groups)
+    weights = np.random.default_rng(2).normal(size=len(lm.MaxEnt(vocabulary).weights)).astype(np.float32)
+    number = np.arange(n + len(groups))
+    features = [np.full(len(number), f, dtype=np.uint64) for f in (11, 222222222, 3 << 40)]
+    assert (10 ** lm.MaxEnt(vocabulary, weights).log10(features, number)).sum() == pytest.approx(1, abs=1e-3)

@@ -3,9 +3,11 @@
 The model is a maximum-entropy model with hashed features: the previous word,
 the previous two, and the word before the previous one (a skip).  Its softmax is
 factored: first the class of the next word, then the word within its class.
-Classes hold the most frequent words; one more class stands for all others,
-which are told apart by their corpus counts.  Probabilities of all words and one
-unknown word add up to 1.
+Classes hold the most frequent words; one more class stands for all others.
+These fall into small groups by hash, whose number grows with the vocabulary.
+Further layers of 32 branches each lead to the group; only within it are words
+told apart by their corpus counts.  Probabilities of all words and one unknown
+word in each group add up to 1.
 
 Training passes over all training texts.  Every task runs gradient steps over
 its own texts from the current weights; Spark averages the results by token.
@@ -28,13 +30,21 @@ from tripcast.settings import ensure_checkpoint_dir
 
 CLASSES = 32
 CLASS_SIZE = 32
-# Hashed rows of weights for classes and for words within a class.
+# Least words in a group on average; groups are sent to every task, so they are a million at most.
+GROUP_WORDS = 4
+MOST_GROUPS = 1 << 20
+# Branches of a layer on the way to a group, as a power of two.
+BRANCH_BITS = 5
+# Least hashed rows of weights for classes and for words within a class; they grow with the groups.
 CLASS_ROWS = 1 << 13
 WORD_ROWS = 1 << 14
+# Rows are sorted as 16-bit numbers.
+MOST_ROWS = 1 << 16
 # Few enough for their scores to stay in a core's cache.
 STEP_TOKENS = 4096
 LEARNING_RATE = 1.0
 ROUNDS = 2
+TASKS_PER_CORE = 4
 # Words with at least this share of all tokens are known to every task: a million at most.
 FREQUENT_SHARE = 1e-6
 BLOCK_VALUES = 65_536
@@ -85,6 +95,7 @@ class Vocabulary:
     """Corpus totals and the frequent words: hashes in ascending order, their counts and model numbers.
 
     Numbers below CLASSES * CLASS_SIZE are words of the model, by falling count; the others share the last class.
+    `groups` has the smoothed count of each group of these, one unknown word included; without it they are one group.
     """
 
     total: int
@@ -92,17 +103,24 @@ class Vocabulary:
     hashes: np.ndarray
     counts: np.ndarray
     numbers: np.ndarray
+    groups: np.ndarray | None = None
 
     def find(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(whether frequent, count, model number) of each hash."""
+        """(whether frequent, count, model number) of each hash; a group's number is added for words outside the model."""
+        other = CLASSES * CLASS_SIZE + (found & np.uint64(len(self.group_counts()) - 1)).astype(np.int64)
         if not len(self.hashes):
-            return np.zeros(len(found), bool), np.zeros(len(found), np.int64), np.full(len(found), CLASSES * CLASS_SIZE)
+            return np.zeros(len(found), bool), np.zeros(len(found), np.int64), other
         at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
         known = self.hashes[at] == found
-        return known, np.where(known, self.counts[at], 0), np.where(known, self.numbers[at], CLASSES * CLASS_SIZE)
+        return known, np.where(known, self.counts[at], 0), np.where(known & (self.numbers[at] < CLASSES * CLASS_SIZE), self.numbers[at], other)
+
+    def group_counts(self) -> np.ndarray:
+        return np.array([self.others()]) if self.groups is None else self.groups
 
     def others(self) -> float:
-        """Smoothed count of all words outside the model, one unknown word included."""
+        """Smoothed count of all words outside the model, unknown words included."""
+        if self.groups is not None:
+            return float(self.groups.sum())
         inside = self.numbers < CLASSES * CLASS_SIZE
         return self.total - int(self.counts[inside].sum()) + 0.5 * (self.distinct - int(inside.sum()) + 1)
 
@@ -119,17 +137,27 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     hashes, n = hashes[order], n[order]
     numbers = np.empty(len(n), dtype=np.int64)
     numbers[np.lexsort((hashes, -n))] = np.arange(len(n))
-    return Vocabulary(total, distinct, hashes, n, np.minimum(numbers, CLASSES * CLASS_SIZE))
+    inside = numbers < CLASSES * CLASS_SIZE
+    groups = min(MOST_GROUPS, 1 << max(1, (distinct - int(inside.sum())) // GROUP_WORDS).bit_length() - 1)
+    sums = counts.groupBy(F.col("hash").bitwiseAND(F.lit(groups - 1).cast("bigint")).alias("at")).agg((F.sum("n") + 0.5 * F.count("n")).alias("sum")).toArrow()
+    smoothed = np.full(groups, 0.5)
+    smoothed[sums["at"].to_numpy()] += sums["sum"].to_numpy()
+    smoothed -= np.bincount((hashes[inside] & np.uint64(groups - 1)).astype(np.int64), n[inside] + 0.5, groups)
+    return Vocabulary(total, distinct, hashes, n, np.minimum(numbers, CLASSES * CLASS_SIZE), smoothed)
 
 
 class MaxEnt:
-    """The weights in one array, and the two softmax layers over them."""
+    """The weights in one array, and the softmax layers over them: class, word within the class, and branches to a group."""
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
-        size = CLASS_ROWS * (CLASSES + 1) + WORD_ROWS * CLASS_SIZE
-        self.weights = np.zeros(size, dtype=np.float32) if weights is None else weights.copy()
-        self.by_class = self.weights[: CLASS_ROWS * (CLASSES + 1)].reshape(CLASS_ROWS, CLASSES + 1)
-        self.by_word = self.weights[CLASS_ROWS * (CLASSES + 1) :].reshape(WORD_ROWS, CLASS_SIZE)
+        groups = vocabulary.group_counts()
+        self.group_bits = len(groups).bit_length() - 1
+        rows = [min(MOST_ROWS, max(least, len(groups))) for least in (CLASS_ROWS, WORD_ROWS)]
+        shapes = [(rows[0], CLASSES + 1), (rows[1], CLASS_SIZE)]
+        shapes += [(rows[1], 1 << min(BRANCH_BITS, self.group_bits - k)) for k in range(0, self.group_bits, BRANCH_BITS)]
+        ends = np.cumsum([a * b for a, b in shapes])
+        self.weights = np.zeros(ends[-1], dtype=np.float32) if weights is None else weights.copy()
+        self.by_class, self.by_word, *self.by_branch = (x.reshape(shape) for x, shape in zip(np.split(self.weights, ends[:-1]), shapes))
         # Corpus shares are the starting point; places without a word can't be drawn.
         inside = vocabulary.numbers < CLASSES * CLASS_SIZE
         shares = np.zeros(CLASSES * CLASS_SIZE)
@@ -139,6 +167,11 @@ class MaxEnt:
             self.class_bias = np.log(np.append(shares.sum(axis=1), vocabulary.others())).astype(np.float32)
             self.word_bias = np.maximum(np.log(shares), -1e4).astype(np.float32)
         self.class_bias = np.maximum(self.class_bias - self.class_bias.max(), -1e4)
+        self.branch_bias, nodes = [], 1
+        for table in self.by_branch:
+            branches = table.shape[1]
+            self.branch_bias.append(np.log(groups.reshape(nodes, branches, -1).sum(axis=2)).astype(np.float32))
+            nodes *= branches
 
     @staticmethod
     def features(text: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
@@ -157,18 +190,29 @@ class MaxEnt:
     def _layers(self, features: list[np.ndarray], number: np.ndarray):
         """For each layer: the tokens it covers, weight rows per feature, probabilities and the right column."""
         group = np.minimum(number // CLASS_SIZE, CLASSES)
-        rows = [(f & np.uint64(CLASS_ROWS - 1)).astype(np.int64) for f in features]
+        rows = [(f & np.uint64(len(self.by_class) - 1)).astype(np.int64) for f in features]
         scores = reduce(np.add, (self.by_class.take(r, axis=0) for r in rows)) + self.class_bias
         yield np.arange(len(number)), self.by_class, rows, self._softmax(scores), group
         inner = np.flatnonzero(group < CLASSES)
         if len(inner):
-            own = group[inner].astype(np.uint64) * np.uint64(0x9E3779B1)
-            rows = [((f[inner] >> np.uint64(20)) + own & np.uint64(WORD_ROWS - 1)).astype(np.int64) for f in features]
-            scores = reduce(np.add, (self.by_word.take(r, axis=0) for r in rows)) + self.word_bias.take(group[inner], axis=0)
-            yield inner, self.by_word, rows, self._softmax(scores), number[inner] % CLASS_SIZE
+            yield self._inner(inner, self.by_word, self.word_bias, features, group[inner], number[inner] % CLASS_SIZE)
+        outer = np.flatnonzero(group == CLASSES)
+        if len(outer):
+            target, left = number[outer] - CLASSES * CLASS_SIZE, self.group_bits
+            for table, bias in zip(self.by_branch, self.branch_bias):
+                node = target >> left
+                left -= table.shape[1].bit_length() - 1
+                yield self._inner(outer, table, bias, features, node, (target >> left) % table.shape[1])
+
+    def _inner(self, at: np.ndarray, table: np.ndarray, bias: np.ndarray, features: list[np.ndarray], node: np.ndarray, right: np.ndarray):
+        """A layer whose weight rows depend on the class or branch that leads to it."""
+        own = node.astype(np.uint64) * np.uint64(0x9E3779B1)
+        rows = [((f[at] >> np.uint64(20)) + own & np.uint64(len(table) - 1)).astype(np.int64) for f in features]
+        scores = reduce(np.add, (table.take(r, axis=0) for r in rows)) + bias.take(node, axis=0)
+        return at, table, rows, self._softmax(scores), right
 
     def log10(self, features: list[np.ndarray], number: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's class and, for words of the model, of the word."""
+        """log10 probability of each token's word or, outside the model, of its group."""
         out = np.zeros(len(number))
         for at, _, _, chances, right in self._layers(features, number):
             out[at] += np.log10(np.maximum(chances[np.arange(len(at)), right], 1e-30))
@@ -215,27 +259,36 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.
                     seen += len(found)
             if seen:
                 parts = range(0, len(model.weights), BLOCK_VALUES)
-                packed = [(model.weights[k : k + BLOCK_VALUES] * np.float32(seen)).tobytes() for k in parts]
+                # Changes are small, so half precision is enough to send them.
+                change = (model.weights - start).astype(np.float16)
+                packed = [change[k : k + BLOCK_VALUES].tobytes() for k in parts]
                 slot = TaskContext.get().partitionId() % slots
                 columns = [pa.array(range(len(parts)), pa.int32()), pa.array([slot] * len(parts), pa.int32()),
                            pa.array([float(seen)] * len(parts)), pa.array(packed, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "slot", "seen", "sums"])
 
         mine = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select("text")
+        # Every task sends all weights, so their number follows the cluster and not the input.
+        mine = mine.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         blocks = mine.mapInArrow(run, "block int, slot int, seen double, sums binary")
-        blocks = _added(_added(blocks, "block", "slot").withColumn("slot", F.lit(0)), "block", "slot").collect()
+        blocks = _added(_added(blocks, "block", "slot", changes=True).withColumn("slot", F.lit(0)), "block", "slot").collect()
         if blocks:
             blocks.sort(key=lambda r: r["block"])
-            weights = np.concatenate([np.frombuffer(r["sums"], np.float32) / np.float32(r["seen"]) for r in blocks])
+            weights = weights + np.concatenate([np.frombuffer(r["sums"], np.float32) / np.float32(r["seen"]) for r in blocks])
         sent.unpersist()
     return weights
 
 
-def _added(blocks: DataFrame, *keys: str) -> DataFrame:
-    """Sums of weight blocks with equal keys."""
+def _added(blocks: DataFrame, *keys: str, changes: bool = False) -> DataFrame:
+    """Sums of weight blocks with equal keys; with `changes`, of a task's changes times the tokens it has seen."""
+
+    def value(sums: pa.Scalar, seen: pa.Scalar) -> np.ndarray:
+        if changes:
+            return np.frombuffer(sums.as_buffer(), np.float16).astype(np.float32) * np.float32(seen.as_py())
+        return np.frombuffer(sums.as_buffer(), np.float32)
 
     def run(group: pa.Table) -> pa.Table:
-        total = reduce(np.add, (np.frombuffer(x.as_buffer(), np.float32) for x in group["sums"]))
+        total = reduce(np.add, map(value, group["sums"], group["seen"]))
         first = group.slice(0, 1)
         return pa.table({"block": first["block"], "slot": first["slot"], "seen": [sum(group["seen"].to_pylist())], "sums": [total.tobytes()]})
 
@@ -258,8 +311,9 @@ def _score_rows(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) ->
                 steps = [slice(k, k + STEP_TOKENS) for k in range(0, len(found), STEP_TOKENS)]
                 chance = np.concatenate([model.log10([f[s] for f in features], number[s]) for s in steps])
                 base = np.log10(count + 0.5) - np.log10(known.everything())
-                # A word outside the model has its smoothed count as its share of the last class.
-                chance += np.where(number == CLASSES * CLASS_SIZE, np.log10(count + 0.5) - np.log10(known.others()), 0)
+                # A word outside the model has its smoothed count as its share of its group.
+                other = np.flatnonzero(number >= CLASSES * CLASS_SIZE)
+                chance[other] += np.log10(count[other] + 0.5) - np.log10(known.group_counts()[number[other] - CLASSES * CLASS_SIZE])
                 rare = np.flatnonzero(~frequent)
                 # The part of these sums that the count decides is added later.
                 base[rare] -= np.log10(0.5)
