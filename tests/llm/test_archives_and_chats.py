@@ -31,6 +31,15 @@ def test_archive_of_odd_tables(spark):
         assert sorted(r["payload_bytes"] for r in found) == [2000] * len(rows)
 
 
+def test_revisits_to_a_page_with_two_payloads(spark):
+    rows = [(9, "u", "x" * 2000), (9, "u", "y" * 3000), (1, "v", "x" * 2000), (2, "w", "y" * 3000)]
+    path = scratch_path(spark, "archive-test")
+    warc.write_archive(warc.resolve_payloads(spark.createDataFrame(rows, "page_id bigint, url string, html string")), path)
+    found = warc.follow_revisits(warc.read_archive(spark, path, payloads=True)).collect()
+    assert sorted((int(r["page_id"]), r["html"]) for r in found) == sorted((k, html) for k, _, html in rows)
+    assert {r["page_id"]: r["refers_to"] for r in found if r["record_type"] == "revisit"} == {"1": "9", "2": "9"}
+
+
 # Chat turns made up for the test.
 LOGS = {
     1: ["hi", "hello"], 2: ["hi", "hello", "bye"], 3: ["hi", "hello", "bye"], 4: ["hello", "hi"], 5: ["hi", None], 6: ["hi"],

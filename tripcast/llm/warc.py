@@ -46,7 +46,8 @@ def resolve_payloads(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
 
 
 def _record_id(page_id: Column) -> Column:
-    h = F.md5(F.concat(F.lit("page "), page_id.cast("string")))
+    """From the page and its payload, since a page_id can occur with several payloads."""
+    h = F.md5(F.concat(F.lit("page "), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(" "), "payload_digest"))
     parts = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -62,13 +63,13 @@ def _record(written_at: str) -> Column:
     return F.concat(
         F.lit(f"WARC/1.0{END}"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        header("WARC-Record-ID", F.coalesce(_record_id(F.col("page_id")), _record_id(F.col("payload_digest")))),
+        header("WARC-Record-ID", _record_id(F.col("page_id"))),
         header("WARC-Date", F.lit(written_at)),
         # Line ends inside an address would end its header.
         header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         header("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
-        header("WARC-Refers-To", _record_id(F.col("original"))),
+        header("WARC-Refers-To", F.when(revisit, _record_id(F.col("original")))),
         header("Page-ID", F.col("page_id").cast("string")),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(block).cast("string")),
