@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
     language_model   - text probabilities under a hashed maximum-entropy model
     sharding         - shards of near-equal bytes by histogram sort
     substring_dedup  - removal of passages that an earlier document already holds
+    spelling         - words one edit apart, traced to their most frequent form (products of letter counts)
+    jaccard_join     - groups of documents with nearly equal shingle sets (trees of count vectors)
+    resampling       - a draw of the documents that read most like a target collection
 
 `jobs` applies them to the tables of a folder.  `words` and `components` hold
 what several of them share.

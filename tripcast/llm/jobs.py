@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import chat, decontaminate, language_model, mixing, near_dedup, quality, secret_scan, sharding, substring_dedup, warc
+from tripcast.llm import (
+    chat,
+    decontaminate,
+    jaccard_join,
+    language_model,
+    mixing,
+    near_dedup,
+    quality,
+    resampling,
+    secret_scan,
+    sharding,
+    spelling,
+    substring_dedup,
+    warc,
+)
 from tripcast.settings import ensure_checkpoint_dir, scratch_path
 
 
@@ -92,3 +106,19 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of each document an earlier one already holds, and a digest of what is left."""
     cut = substring_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words, planted typing errors among them, with the form and root that each is a variant of."""
+    found = spelling.group_spellings(_table(spark, tables_dir, "documents"), typo_every=97)
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.join_similar(_table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of the documents that is drawn for reading like the benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=5)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.components import connected_components
-from tripcast.llm.words import Words, mix, signed, text_pieces, window_hashes
+from tripcast.llm.words import Words, mix, shingle_sets, signed, text_pieces
 from tripcast.settings import broadcast_if_small, ensure_checkpoint_dir
 
 BANDS = 32
@@ -43,28 +43,6 @@ ERRORS = 5.0
 BLOCK = 1000
 
 
-def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts in a row, and where each text's begin.
-
-    A text of fewer than `n` words gives one shingle of all its words; without words it gives none.
-    """
-    at, found = words.windows(n)
-    owner = words.text[at]
-    for size in range(1, min(n, int(words.count.max(initial=0)) + 1)):
-        short = np.flatnonzero(words.count == size)
-        if len(short):
-            owner = np.concatenate([owner, short])
-            found = np.concatenate([found, window_hashes(words.hash, size)[words.first[short]]])
-    order = np.argsort(owner, kind="stable")
-    owner, found = owner[order], found[order]
-    edges = np.searchsorted(owner, np.arange(len(words.count) + 1))
-    for a, b in zip(edges[:-1], edges[1:]):
-        found[a:b].sort()
-    fresh = np.ones(len(found), dtype=bool)
-    fresh[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
-    return found[fresh], np.searchsorted(owner[fresh], np.arange(len(words.count) + 1))
-
-
 def _registers(found: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """One row of registers per text; texts without shingles get zeros."""
     full = np.flatnonzero(np.diff(edges))
@@ -85,7 +63,7 @@ def sketch_documents(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, raw, offsets in text_pieces(batch.column(1)):
-                found, edges = _shingles(Words(raw, offsets, lower=True), n)
+                found, edges = shingle_sets(Words(raw, offsets, lower=True), n)
                 rows = _registers(found, edges)
                 sums = []
                 for values in (mix(found), mix(found + np.uint64(1))):
@@ -105,7 +83,7 @@ def _full_sets(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, raw, offsets in text_pieces(batch.column(1)):
-                found, edges = _shingles(Words(raw, offsets, lower=True), n)
+                found, edges = shingle_sets(Words(raw, offsets, lower=True), n)
                 packed = pa.array([found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], packed], ["id", "shingles"])
 

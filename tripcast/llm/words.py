@@ -7,7 +7,9 @@ an ASCII byte, so no character is ever split.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,11 @@ def is_word_byte() -> np.ndarray:
     return table
 
 
+def in_word(raw: np.ndarray) -> np.ndarray:
+    """True where a byte belongs to a word, which ends at white space only."""
+    return is_word_byte()[raw]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection, so distinct values stay distinct)."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -54,15 +61,18 @@ def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tu
 
 
 class Words:
-    """The words of one piece: byte spans, 64-bit hashes, and `first`, the word index where each text starts."""
+    """The words of one piece: byte spans, 64-bit hashes, and `first`, the word index where each text starts.
+
+    `inside` marks the bytes that belong to words.
+    """
 
-    def __init__(self, raw: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, raw: np.ndarray, offsets: np.ndarray, lower: bool = False, inside: Callable = in_word):
         if lower:
             table = np.arange(256, dtype=np.uint8)
             table[65:91] += 32
             raw = table[raw]
         self.raw, self.offsets = raw, offsets
-        inside = is_word_byte()[raw]
+        inside = inside(raw)
         before, after = np.empty_like(inside), np.empty_like(inside)
         if len(raw):
             before[0], before[1:] = False, inside[:-1]
@@ -75,7 +85,10 @@ class Words:
         self.first = np.searchsorted(self.start, offsets, side="left")
         self.count = np.diff(self.first)
         self.text = np.repeat(np.arange(len(self.count)), self.count)
-        self.hash = _word_hashes(raw, self.start, self.end)
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        return _word_hashes(self.raw, self.start, self.end)
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """(first words, hashes) of all windows of `n` words that lie within one text."""
@@ -104,6 +117,55 @@ def _word_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray, long_word:
     return out
 
 
+def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingle hashes of all texts in a row, and where each text's begin.
+
+    A text of fewer than `n` words gives one shingle of all its words; without words it gives none.
+    """
+    at, found = words.windows(n)
+    owner = words.text[at]
+    for size in range(1, min(n, int(words.count.max(initial=0)) + 1)):
+        short = np.flatnonzero(words.count == size)
+        if len(short):
+            owner = np.concatenate([owner, short])
+            found = np.concatenate([found, window_hashes(words.hash, size)[words.first[short]]])
+    order = np.argsort(owner, kind="stable")
+    owner, found = owner[order], found[order]
+    edges = np.searchsorted(owner, np.arange(len(words.count) + 1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        found[a:b].sort()
+    fresh = np.ones(len(found), dtype=bool)
+    fresh[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+    return found[fresh], np.searchsorted(owner[fresh], np.arange(len(words.count) + 1))
+
+
+def crc_table() -> np.ndarray:
+    """What each byte adds to a CRC-32 register."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+_CRC = crc_table()
+
+
+def crc32_on(crc: np.ndarray, raw: np.ndarray, start: np.ndarray, end: np.ndarray, long_span: int = 512) -> np.ndarray:
+    """CRC-32 values carried on over one byte span each, as zlib.crc32(span, crc) does."""
+    out = ~crc.astype(np.uint32)
+    for k in np.flatnonzero(end - start > long_span):
+        out[k] = ~np.uint32(zlib.crc32(raw[start[k] : end[k]].tobytes(), int(crc[k])))
+    # Shortest spans last, so that those still open are always the first ones.
+    order = np.argsort(start - end, kind="stable")
+    order = order[np.searchsorted((start - end)[order], -long_span) :]
+    at, size, open_ = start[order], (end - start)[order], out[order]
+    ends = np.searchsorted(-size, -np.arange(size.max(initial=0)), side="left")
+    for done, n in enumerate(ends):
+        open_[:n] = _CRC[(open_[:n] ^ raw[at[:n] + done]) & np.uint32(255)] ^ (open_[:n] >> np.uint32(8))
+    out[order] = open_
+    return ~out
+
+
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every run of `n` consecutive word hashes; runs of different length never share a formula."""
     total = np.full(len(words) - n + 1, n, dtype=np.uint64) * _BYTE
