@@ -67,8 +67,8 @@ def test_similar_sets_name_a_common_cell():
 
 def test_tree_search_equals_a_scan():
     rng = np.random.default_rng(4)
-    points = rng.poisson(3, (300, jaccard_join.GROUPS))
-    points[150:] = points[:150] + rng.integers(0, 2, (150, jaccard_join.GROUPS)) * (rng.random((150, 1)) < 0.5)
+    points = rng.poisson(3, (300, 64))
+    points[150:] = points[:150] + rng.integers(0, 2, (150, 64)) * (rng.random((150, 1)) < 0.5)
     tree, sizes = jaccard_join.CountTree(points), points.sum(axis=1)
     for k in range(0, 300, 7):
         most = np.minimum(points, points[k]).sum(axis=1)

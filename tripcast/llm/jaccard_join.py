@@ -14,9 +14,10 @@ at least one part where both hold the same shingles.  Each part of a set names o
 1.  Equal sets are handled as one.
 2.  Each cell with several members gets a centre, and each member is compared with it:
     first by their points, then by their full sets.
-3.  Where members of a cell are still in different groups, a tree finds the pairs
-    between groups.  Cells are cut into blocks, and each pair of blocks is searched
-    in a task of its own.
+3.  Where members of a cell are still in different groups, a tree over their points
+    finds those with possible partners in another group, and only their full sets are
+    fetched and compared.  Cells are cut into blocks, and each pair of blocks is
+    searched in a task of its own.
 4.  Links are joined into groups.
 
 No step estimates anything, so no link is missed.
@@ -36,15 +37,13 @@ from tripcast.llm.components import connected_components
 from tripcast.llm.words import Words, mix, shingle_sets, signed, text_pieces
 from tripcast.settings import broadcast_if_small, ensure_checkpoint_dir
 
-# Coordinates of a point.
-GROUPS = 64
 # Children of a tree node.
 FANOUT = 8
 # Set sizes are handled in classes whose bounds grow by this factor.
 CLASS_STEP = 1.5
 # What tells sets apart: their size and two hashes.
 SET = ["n_shingles", "set_a", "set_b"]
-# Most bytes of full sets in one block of a cell.
+# Most bytes of points or full sets in one block of a cell.
 BLOCK_BYTES = 16_000_000
 
 
@@ -53,11 +52,21 @@ def _at_least(common, size_a, size_b, percent: int):
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def counts_by_group(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The point of each set: how many of its shingles fall into each group."""
-    owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-    group = (mix(shingles + np.uint64(7)) % np.uint64(GROUPS)).astype(np.int64)
-    return np.bincount(owner * GROUPS + group, minlength=(len(edges) - 1) * GROUPS).reshape(-1, GROUPS)
+def point_of(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each group.
+
+    The number of groups is a power of two that puts four to eight shingles into each, so that long
+    texts are told apart as well as short ones.
+    """
+    groups = 1 << max(0, len(shingles).bit_length() - 3)
+    at = (mix(shingles + np.uint64(7)) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    return np.bincount(at.astype(np.int64), minlength=groups)
+
+
+def same_groups(points: list[np.ndarray]) -> np.ndarray:
+    """Points as rows of one matrix; neighbouring groups of the finer ones are added up."""
+    least = min(len(p) for p in points)
+    return np.stack([p.reshape(least, -1).sum(axis=1, dtype=np.int64) for p in points])
 
 
 class CountTree:
@@ -140,7 +149,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 found, edges = shingle_sets(Words(raw, offsets, lower=True), n)
                 classes = size_classes(percent, int(np.diff(edges).max(initial=0)))
                 cells = [cells_of(found[a:b], classes, percent).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-                points = [p.tobytes() for p in counts_by_group(found, edges).astype("<u4")]
+                points = [point_of(found[a:b]).astype("<u4").tobytes() for a, b in zip(edges[:-1], edges[1:])]
                 columns = [*map(pa.array, (np.diff(edges), *_set_hashes(found, edges))), pa.array(points, pa.binary()), pa.array(cells, pa.binary())]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], *columns], ["doc_id", *SET, "point", "cells"])
 
@@ -189,14 +198,21 @@ def _cell_rows(sets: DataFrame) -> DataFrame:
     return sets.select("id", "copies", "cells").mapInArrow(run, "key bigint, id bigint, copies bigint")
 
 
+def _without_repeats(members: DataFrame, *more: Column) -> DataFrame:
+    """key, and what `more` tells of each cell; of cells with the same members only one is returned."""
+    prints = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"_{k}") for k in (1, 2)]
+    cells = members.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), *prints, F.struct(F.lit(0), *more).alias("_more"))
+    return cells.groupBy("_n", "_1", "_2").agg(F.min(F.struct("key", "_more")).alias("_c")).select("_c.key", "_c._more.*")
+
+
 def _members(cells: DataFrame) -> DataFrame:
-    """key, id and centre of each member of the cells with several members; of cells with the same members one is kept."""
+    """key, id and centre of each member of the cells with several members."""
+    # Most cells have one member, so the first pass over them carries as little as possible.
+    several = cells.groupBy("key").agg(F.min("id").alias("_low"), F.max("id").alias("_high")).filter("_low <> _high").select("key").checkpoint()
+    members = cells.join(broadcast_if_small(several), "key").checkpoint()
     # The centre is the text with most exact copies, which near copies tend to come from.
-    centre = F.max(F.struct("copies", (-F.col("id")).alias("id")))
-    prints = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"_{k}") for k in (1, 2)]
-    several = cells.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), centre.alias("_c"), *prints).filter("_n > 1")
-    several = several.groupBy("_n", "_1", "_2").agg(F.min("key").alias("key"), F.min(-F.col("_c.id")).alias("centre")).checkpoint()
-    return cells.select("key", "id").join(broadcast_if_small(several.select("key", "centre")), "key")
+    centre = (-F.max(F.struct("copies", (-F.col("id")).alias("id")))["id"]).alias("centre")
+    return members.select("key", "id").join(_without_repeats(members, centre).select("key", "centre"), "key")
 
 
 def _filter_pairs(pairs: DataFrame, share: Callable, percent: int) -> DataFrame:
@@ -212,7 +228,7 @@ def _filter_pairs(pairs: DataFrame, share: Callable, percent: int) -> DataFrame:
 
 
 def _shared_bound(x: pa.Buffer, y: pa.Buffer) -> int:
-    return int(np.minimum(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")).sum(dtype=np.int64))
+    return int(same_groups([np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")]).min(axis=0).sum())
 
 
 def _shared(x: pa.Buffer, y: pa.Buffer) -> int:
@@ -239,8 +255,7 @@ def link_block(ids: np.ndarray, component: np.ndarray, sets: list[np.ndarray], p
     names, counts = np.unique(component, return_counts=True)
     if len(names) < 2:
         return []
-    edges = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    points = counts_by_group(np.concatenate(sets), edges)
+    points = same_groups([point_of(s) for s in sets])
     tree, links = CountTree(points), []
     for k in np.flatnonzero(component != names[counts.argmax()]):
         near = tree.search(points[k], percent)
@@ -254,22 +269,51 @@ def link_block(ids: np.ndarray, component: np.ndarray, sets: list[np.ndarray], p
     return links
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members dealt so that any two of a cell meet in a group (key, x, y) that holds two blocks at most."""
+    blocks = members.groupBy("key").agg(F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).cast("int").alias("_blocks"))
+    dealt = members.join(blocks, "key").withColumn("_own", F.pmod(F.xxhash64("id"), "_blocks").cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return dealt.select("key", F.least("_own", "_other").alias("x"), F.greatest("_own", "_other").alias("y"), "id", "component")
+
+
+def with_partners(ids: np.ndarray, component: np.ndarray, points: np.ndarray, percent: int) -> np.ndarray:
+    """Those ids whose points leave room for a link to another component."""
+    names, counts = np.unique(component, return_counts=True)
+    found = np.zeros(len(ids), dtype=bool)
+    if len(names) > 1:
+        tree = CountTree(points)
+        for k in np.flatnonzero(component != names[counts.argmax()]):
+            near = tree.search(points[k], percent)
+            near = near[component[near] != component[k]]
+            found[near] = True
+            found[k] |= len(near) > 0
+    return ids[found]
+
+
 def _linked_in_cells(members: DataFrame, sets: DataFrame, full: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between members that the comparison with the centre of their cell has left in different groups."""
     known = members.filter("id <> centre").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = known.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low <> _high")
     rest = known.join(open_.select("key"), "key", "left_semi").join(sets.select("id", "n_shingles"), "id")
-    blocks = rest.groupBy("key").agg(F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).cast("int").alias("_blocks"))
-    rest = rest.join(blocks, "key").withColumn("_own", F.pmod(F.xxhash64("id"), "_blocks").cast("int"))
-    rest = rest.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    rest = rest.select("key", F.least("_own", "_other").alias("x"), F.greatest("_own", "_other").alias("y"), "id", "component")
+    rest = rest.select("key", "id", "component", "n_shingles")
+    rest = rest.join(_without_repeats(rest), "key", "left_semi").checkpoint()
+
+    def narrow(block: pa.Table) -> pa.Table:
+        points = same_groups([np.frombuffer(p.as_buffer(), "<u4") for p in block["point"]])
+        found = with_partners(block["id"].to_numpy(), block["component"].to_numpy(), points, percent)
+        return pa.table({"key": block["key"].slice(0, len(found)), "id": pa.array(found)})
 
-    def run(block: pa.Table) -> pa.Table:
+    def link(block: pa.Table) -> pa.Table:
         packed = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]]
         links = link_block(block["id"].to_numpy(), block["component"].to_numpy(), packed, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    return rest.join(full, "id").groupBy("key", "x", "y").applyInArrow(run, "a bigint, b bigint")
+    points = _in_blocks(rest).join(sets.select("id", "point"), "id")
+    near = points.groupBy("key", "x", "y").applyInArrow(narrow, "key bigint, id bigint").distinct()
+    rest = rest.join(near, ["key", "id"], "left_semi").checkpoint()
+    rest = rest.join(_without_repeats(rest), "key", "left_semi")
+    return _in_blocks(rest).join(full, "id").groupBy("key", "x", "y").applyInArrow(link, "a bigint, b bigint")
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
