@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["train_users", "test_users", "user_sessions", "age_gender_buckets"]
+TABLES = ["train_users", "test_users", "user_sessions", "timed_sessions", "age_gender_buckets"]
 
 
 def data_root() -> str:
@@ -56,20 +56,13 @@ def duck(tables_dir: str):
     return con
 
 
-def _norm(v, digits=6):
-    if v is None:
-        return None
+def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        mag = math.floor(math.log10(abs(v)))
-        return round(v, digits - 1 - mag)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
@@ -80,19 +73,28 @@ def rows_of_spark(df):
 
 def rows_of_duck(con, sql, cols):
     res = con.sql(sql)
-    names = res.columns
-    out = []
-    for r in res.fetchall():
-        d = dict(zip(names, r))
-        out.append(tuple(_norm(d[c]) for c in cols))
-    return out
+    at = [res.columns.index(c) for c in cols]
+    return [tuple(_norm(r[k]) for k in at) for r in res.fetchall()]
+
+
+def _same(a, b) -> bool:
+    """Equal, but for the last digits of floating-point numbers."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    return a == b
+
+
+def _order(row) -> tuple:
+    """Sorts rows by all that is exact first, then by their numbers."""
+    exact = [(x is None, str(x)) for x in row if not isinstance(x, float)]
+    return exact, [x for x in row if isinstance(x, float)]
 
 
 def assert_same_rows(df, con, sql):
     cols, got = rows_of_spark(df)
     want = rows_of_duck(con, sql, cols)
-    key = lambda t: tuple((x is None, str(x)) for x in t)
-    got_s, want_s = sorted(got, key=key), sorted(want, key=key)
-    assert len(got_s) == len(want_s), f"row count {len(got_s)} != {len(want_s)}"
-    for a, b in zip(got_s, want_s):
-        assert a == b, f"{a} != {b}"
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for a, b in zip(sorted(got, key=_order), sorted(want, key=_order)):
+        assert _same(a, b), f"{a} != {b}"

@@ -70,6 +70,11 @@ def _ntz_micros(ts: Column) -> Column:
     return day * F.lit(MICROS_PER_DAY) + secs.cast("bigint") * F.lit(1_000_000) + frac
 
 
+def clock_seconds(ts) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a zoneless timestamp, on its own clock."""
+    return _floor_div(_ntz_micros(_c(ts)), 1_000_000).cast("bigint")
+
+
 def _floor_div(a: Column, b: int) -> Column:
     return (a - F.pmod(a, F.lit(b))) / F.lit(b)
 

@@ -57,7 +57,7 @@ def duration_stats(log: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_map(src: str, value_col: str):
+def sorted_map(src: str, value_col: str):
     entries = F.collect_list(F.when(F.col("source_column") == F.lit(src), F.struct(F.col("value"), F.col(value_col))))
     return F.map_from_entries(F.array_sort(entries))
 
@@ -66,10 +66,10 @@ def session_feature_table(log: DataFrame) -> DataFrame:
     """One row per logged user: count maps, seconds per device, top device, statistics."""
     entries = category_entries(log)
     maps = entries.groupBy("user_id").agg(
-        _sorted_map("action", "n").alias("action_counts"),
-        _sorted_map("action_type", "n").alias("action_type_counts"),
-        _sorted_map("action_detail", "n").alias("action_detail_counts"),
-        _sorted_map("device_type", "secs_sum").alias("device_secs"),
+        sorted_map("action", "n").alias("action_counts"),
+        sorted_map("action_type", "n").alias("action_type_counts"),
+        sorted_map("action_detail", "n").alias("action_detail_counts"),
+        sorted_map("device_type", "secs_sum").alias("device_secs"),
         F.max(F.when(F.col("source_column") == F.lit("device_type"), F.col("value"))).alias("most_used_device"),
     )
     stats = duration_stats(log)
@@ -185,14 +185,27 @@ def session_features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select("user_id", *pivot_columns(by_src), "most_used_device", *STAT_COLUMNS)
 
 
-def device_switch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each user's neighbouring log lines change device; lines without a device are passed over."""
-    log = logged(read_sessions(spark, tables_dir)).select("user_id", "device_type", "row_id")
-    before = F.lag("device_type").over(Window.partitionBy("user_id").orderBy("row_id"))
-    pairs = log.where(F.col("device_type").isNotNull()).select("user_id", (before != F.col("device_type")).alias("switched"))
+def device_switch_rate(spark: SparkSession, tables_dir: str, rows_per_range: int = 1_000_000) -> DataFrame:
+    """How often each user's neighbouring log lines change device; lines without a device are passed over.
+
+    Neighbours are found within ranges of `rows_per_range` row ids, so the lines of a very busy user
+    are spread over many tasks.  Each range then hands its last device on to the user's next one.
+    """
+    log = logged(read_sessions(spark, tables_dir)).select("user_id", "device_type", "row_id", F.floor(F.col("row_id") / rows_per_range).alias("_range"))
+    before = F.lag("device_type").over(Window.partitionBy("user_id", "_range").orderBy("row_id"))
+    lines = log.where(F.col("device_type").isNotNull()).withColumn("_before", before)
+    ranges = lines.groupBy("user_id", "_range").agg(
+        F.count("_before").alias("_pairs"), F.count_if(F.col("_before") != F.col("device_type")).alias("_switches"),
+        F.min_by("device_type", "row_id").alias("_first"), F.max_by("device_type", "row_id").alias("_last"),
+    )
+    handed = F.lag("_last").over(Window.partitionBy("user_id").orderBy("_range"))
+    ranges = ranges.withColumn("_handed", handed)
+    counts = ranges.groupBy("user_id").agg(
+        (F.sum("_pairs") + F.count("_handed")).alias("n_pairs"),
+        (F.sum("_switches") + F.count_if(F.col("_handed") != F.col("_first"))).alias("n_switches"),
+    )
     # Users whose lines all lack a device still get a row.
-    pairs = pairs.unionByName(log.where(F.col("device_type").isNull()).select("user_id", F.lit(None).cast("boolean").alias("switched")))
-    counts = pairs.groupBy("user_id").agg(F.count("switched").alias("n_pairs"), F.count_if("switched").alias("n_switches"))
+    counts = log.select("user_id").distinct().join(counts, "user_id", "left").fillna(0, ["n_pairs", "n_switches"])
     return counts.withColumn("switch_rate", F.try_divide(F.col("n_switches").cast("double"), F.col("n_pairs")))
 
 
@@ -317,7 +330,7 @@ def approx_distinct_actions_per_user(spark: SparkSession, tables_dir: str) -> Da
     """HyperLogLog++ estimate of each user's distinct actions, capped by its action rows."""
     log = logged(read_sessions(spark, tables_dir))
     g = log.groupBy("user_id").agg(
-        F.approx_count_distinct("action", 0.01).alias("_d"), F.count("action").alias("_n")
+        F.approx_count_distinct("action", 0.04).alias("_d"), F.count("action").alias("_n")
     )
     return g.select("user_id", F.least("_d", "_n").cast("bigint").alias("n_actions_approx"))
 

@@ -55,6 +55,17 @@ SESSIONS_SCHEMA = T.StructType(
     ]
 )
 
+TIMED_SESSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType(), True),
+        T.StructField("event_time", T.TimestampNTZType(), True),
+        T.StructField("action", T.StringType(), True),
+        T.StructField("action_type", T.StringType(), True),
+        T.StructField("device_type", T.StringType(), True),
+        T.StructField("row_id", T.LongType(), True),
+    ]
+)
+
 AGE_GENDER_BUCKETS_SCHEMA = T.StructType(
     [
         T.StructField("age_bucket", T.StringType(), True),
@@ -69,6 +80,7 @@ SCHEMAS = {
     "train_users": TRAIN_USERS_SCHEMA,
     "test_users": TEST_USERS_SCHEMA,
     "user_sessions": SESSIONS_SCHEMA,
+    "timed_sessions": TIMED_SESSIONS_SCHEMA,
     "age_gender_buckets": AGE_GENDER_BUCKETS_SCHEMA,
 }
 
@@ -124,5 +136,9 @@ def read_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "user_sessions")
 
 
+def read_timed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "timed_sessions")
+
+
 def read_age_gender_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "age_gender_buckets")
