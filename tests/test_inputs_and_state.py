@@ -10,7 +10,7 @@ from tripcast.models.boosting import BoostParams
 from tripcast.models.spark_models import feature_list, fit_logistic, vectors
 from tripcast.operators.encode import collect_labels, label_encode, replace_by_codes
 from tripcast.operators.filters import drop_sentinel_rows
-from tripcast.plans import boosted, classify, sessions, users
+from tripcast.plans import boosted, classify, holdout, sessions, users
 from tripcast.settings import scratch_path
 from tripcast.sources import loaders
 from tripcast.sources.csv import csv_sink
@@ -102,7 +102,7 @@ def test_logistic_probabilities_sum_to_one(spark, tiny_dir):
 
 
 def test_models_are_compared_on_one_holdout(spark, tiny_dir):
-    rows = boosted.holdout_accuracy_by_model(spark, tiny_dir, BoostParams(rounds=2, max_depth=2)).collect()
+    rows = holdout.holdout_accuracy_by_model(spark, tiny_dir, BoostParams(rounds=2, max_depth=2)).collect()
     n = read_train_users(spark, tiny_dir).count()
     assert {r["model"] for r in rows} == {"prior", "naive_bayes", "decision_tree", "logistic", "boosted_trees"}
     assert all(r["n_holdout"] == n - n * 4 // 5 and 0 <= r["accuracy"] <= r["ndcg5"] <= 1 for r in rows)

@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripcast.plans import boosted, classify, clustering, events, features, sessions, users
+from tripcast.plans import boosted, classify, clustering, events, features, holdout, population, sessions, timed, tuning, users
 from tripcast.sources import loaders
 from tripcast.sources.exports import import_csv
 
@@ -42,7 +42,9 @@ JOBS = {
         classify.naive_bayes_holdout_accuracy, classify.language_prior_top5, classify.decision_tree_top5,
         classify.decision_tree_probabilities, classify.decision_tree_labels, classify.logistic_top5,
         classify.logistic_probabilities, boosted.boosted_trees_top5, boosted.boosted_trees_probabilities,
-        boosted.holdout_accuracy_by_model,
+        holdout.holdout_accuracy_by_model, holdout.calibration_by_model, holdout.class_report_by_model,
+        holdout.boosted_trees_feature_importance, tuning.boosted_trees_tuning, sessions.device_switch_rate, population.user_population_features,
+        timed.session_gap_sessionization, timed.time_of_day_features, timed.pre_booking_features,
         loaders.load_train_users, loaders.load_test_users, loaders.load_sessions, loaders.load_buckets,
     ]
 }

@@ -92,6 +92,12 @@ def naive_bayes_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
+def naive_bayes_score_arrays(users: DataFrame, fit_flag: str, score_flag_col) -> tuple[DataFrame, list[str]]:
+    """(id, scores) with log scores in the order of the returned labels."""
+    scores, classes = _nb_scores(users, fit_flag, score_flag_col)
+    return score_arrays(scores, classes, "log_score"), classes
+
+
 def naive_bayes_ranking(users: DataFrame, fit_flag: str, score_flag_col) -> DataFrame:
     scores, classes = _nb_scores(users, fit_flag, score_flag_col)
     return ranked_from_scores(scores, classes, "log_score", rel_tol=NB_TIE_TOLERANCE)

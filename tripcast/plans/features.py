@@ -21,9 +21,11 @@ from tripcast.plans.sessions import (
     logged,
     session_feature_table,
 )
-from tripcast.plans.users import date_feature_columns, stacked
-from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect, broadcast_if_small
-from tripcast.sources.tables import SESSION_CATEGORY_COLUMNS, USER_CATEGORY_COLUMNS, read_sessions
+from tripcast.operators.split import union_train_test
+from tripcast.plans.users import STACKED_COLUMNS, date_feature_columns, stacked
+from tripcast.settings import MAX_DRIVER_ROWS, bounded_collect, broadcast_if_small, scratch_path
+from tripcast.sources.exports import export_csv, read_export
+from tripcast.sources.tables import SESSION_CATEGORY_COLUMNS, USER_CATEGORY_COLUMNS, read_sessions, read_table
 
 ATTRIBUTE_COLUMNS = [
     "gender", "signup_method", "signup_flow", "language", "affiliate_channel", "affiliate_provider",
@@ -59,6 +61,17 @@ def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_feature_table(stacked(spark, tables_dir), read_sessions(spark, tables_dir))
 
 
+def user_features_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same table by way of CSV exports of both user tables and the log, which are all that it is built from."""
+    folder = scratch_path(spark, "exports")
+    tables = {}
+    for name in ("train_users", "test_users", "user_sessions"):
+        export_csv(read_table(spark, tables_dir, name), f"{folder}/{name}")
+        tables[name] = read_export(spark, f"{folder}/{name}", name)
+    users = union_train_test(tables["train_users"], tables["test_users"]).select(*STACKED_COLUMNS)
+    return user_feature_table(users, tables["user_sessions"])
+
+
 def one_hot_vocabulary_table(features: DataFrame) -> DataFrame:
     return fit_one_hot_vocabulary(features, ONE_HOT_COLUMNS, numeric_cols=["signup_flow"])
 
