@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,35 +102,39 @@ def blocks_of(counts: np.ndarray) -> np.ndarray:
     return signed(keys)
 
 
-def one_edit_apart(left: list[str], right: list[str]) -> np.ndarray:
-    """Whether each pair differs by exactly one inserted, deleted or replaced letter."""
-    out = np.zeros(len(left), dtype=bool)
-    sizes = np.array([[len(a), len(b)] for a, b in zip(left, right)]).reshape(-1, 2)
-    for short, long in np.unique(np.sort(sizes, axis=1), axis=0):
-        if long - short > 1:
-            continue
-        rows = np.flatnonzero((sizes.min(axis=1) == short) & (sizes.max(axis=1) == long))
-        for at in range(0, len(rows), max(1, 4_000_000 // max(1, int(long)))):
-            part = rows[at : at + max(1, 4_000_000 // max(1, int(long)))]
-            pairs = [sorted((left[k], right[k]), key=len) for k in part]
-            a, b = (_letters([p[side] for p in pairs])[0].reshape(len(part), -1) for side in (0, 1))
-            if short == long:
-                out[part] = (a != b).sum(axis=1) == 1
-            else:
-                # The equal letters from the front and from the back cover the shorter word.
-                front = np.minimum.accumulate(a == b[:, :-1], axis=1).sum(axis=1)
-                back = np.minimum.accumulate((a == b[:, 1:])[:, ::-1], axis=1).sum(axis=1)
-                out[part] = front + back >= short
+def one_edit_apart(words: list[str], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether words[a] and words[b] differ by exactly one inserted, deleted or replaced letter, for each pair."""
+    letters, edges = _letters(words)
+    size, out = np.diff(edges), np.zeros(len(a), dtype=bool)
+    a, b = np.where(size[a] <= size[b], a, b), np.where(size[a] <= size[b], b, a)
+    close = size[b] - size[a] <= 1
+    # Words are compared as rows of letters that are padded to a power of two.
+    widths = np.where(close, np.ceil(np.log2(size[b] + 1)).astype(int), -1)
+    for width in np.unique(widths[close]):
+        pairs = np.flatnonzero(widths == width)
+        used, place = np.unique(np.concatenate([a[pairs], b[pairs]]), return_inverse=True)
+        rows = np.zeros((len(used), 1 << width), dtype=np.uint8)
+        inside = np.arange(1 << width) < size[used, None]
+        rows[inside] = letters[np.concatenate([np.arange(edges[k], edges[k + 1]) for k in used])]
+        step = max(1, 1 << 22 >> width)
+        for at in range(0, len(pairs), step):
+            x, y = rows[place[at : min(at + step, len(pairs))]], rows[place[len(pairs) + at :][: step]]
+            part = pairs[at : at + step]
+            unlike, shifted = x != y, x[:, :-1] != y[:, 1:]
+            replaced = (size[a[part]] == size[b[part]]) & (unlike.sum(axis=1) == 1)
+            # One letter more: up to some place the letters agree, and after it they agree one place further on.
+            first = np.where(unlike.any(axis=1), unlike.argmax(axis=1), 1 << width)
+            last = np.where(shifted.any(axis=1), shifted.shape[1] - 1 - shifted[:, ::-1].argmax(axis=1), -1)
+            out[part] = replaced | (size[a[part]] < size[b[part]]) & (last < first)
     return out
 
 
 def close_pairs(counts: np.ndarray, at_home: np.ndarray, visiting: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(home row, visiting row) of all pairs whose letter counts are at most two apart in squared distance."""
-    kind = np.float32 if counts.max(initial=0) < 1000 else np.float64  # holds these products exactly
     for a in range(0, len(at_home), PRODUCT):
-        home = counts[at_home[a : a + PRODUCT]].astype(kind)
+        home = counts[at_home[a : a + PRODUCT]]
         for b in range(0, len(visiting), PRODUCT):
-            guests = counts[visiting[b : b + PRODUCT]].astype(kind)
+            guests = counts[visiting[b : b + PRODUCT]]
             apart = (home**2).sum(axis=1)[:, None] + (guests**2).sum(axis=1) - 2 * home @ guests.T
             x, y = np.nonzero(apart <= 2)
             yield at_home[a + x], visiting[b + y]
@@ -153,13 +158,15 @@ def near_words(words: DataFrame) -> DataFrame:
         block, role = group["block"].to_numpy(), group["role"].to_numpy()
         names, n = group["word"].to_pylist(), group["n"].to_numpy()
         counts, order, pairs = letter_counts(names), np.argsort(block, kind="stable"), [np.zeros((2, 0), np.int64)]
+        counts = counts.astype(np.float32 if counts.max(initial=0) < 1000 else np.float64)  # holds the products exactly
         for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
             pairs += [np.stack(p) for p in close_pairs(counts, rows[role[rows] == HOME], rows[role[rows] != HOME])]
         a, b = np.concatenate(pairs, axis=1)
         # Two words of one block look for each other; one of them is enough.
-        once = np.array([r == OUTSIDE or names[x] < names[y] for x, y, r in zip(a, b, role[b])], dtype=bool)
+        code = pd.factorize(np.array(names, dtype=object))[0]
+        once = (role[b] == OUTSIDE) | (code[a] < code[b])
         a, b = a[once], b[once]
-        keep = one_edit_apart([names[k] for k in a], [names[k] for k in b])
+        keep = one_edit_apart(names, a, b)
         a, b = np.concatenate([a[keep], b[keep]]), np.concatenate([b[keep], a[keep]])
         return pa.table({"word": group["word"].take(pa.array(a)), "near": group["word"].take(pa.array(b)), "near_n": pa.array(n[b])})
 
