@@ -30,10 +30,10 @@ CLASSES = 6
 PRODUCT = 2000
 # Blocks with more words are searched in several tasks.
 BLOCK = 20_000
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 100_000
 # What a word does in a block: be found, look for others of its own block, look for others from outside.
 HOME, INSIDE, OUTSIDE = range(3)
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 2_000_000
 
 
 def in_latin_word(raw: np.ndarray) -> np.ndarray:
