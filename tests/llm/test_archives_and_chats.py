@@ -58,3 +58,10 @@ def test_only_maximal_conversations_stay(spark):
     assert seven[0]["text"] == "<|user|>\nhi<|end|>\n<|unknown|>\nhello<|end|>\n<|user|>\nbye<|end|>\n"
     assert seven[1]["text"] == "<|unknown|>\n< |end|><|end|>\n"
     assert chat.format_conversations(frame.limit(0)).count() == 0
+
+
+def test_a_missing_role_is_not_an_empty_one(spark):
+    """Made-up turns: the shorter conversation has a role that the longer one lacks."""
+    rows = [(1, 0, "", "hi"), (2, 0, None, "hi"), (2, 1, "user", "bye"), (3, 0, None, "hi")]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {r["conv_id"] for r in found.collect()} == {1, 2}

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from tests.llm.test_text_operators import ASCII_LOWER, shingle_set
-from tripcast.llm import jaccard_join, resampling, spelling
+from tripcast.llm import jaccard_join, near_dedup, resampling, spelling, substring_dedup
 
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -179,3 +179,11 @@ def test_spellings_of_an_empty_table(no_docs):
 def test_roots_follow_long_chains(spark):
     chain = spark.createDataFrame([(f"w{k}", f"w{k + 1}") for k in range(20)] + [("x", "w3")], "word string, form string")
     assert {tuple(r) for r in spelling.follow_forms(chain).collect()} == {(f"w{k}", "w20") for k in range(20)} | {("x", "w20")}
+
+
+def test_copies_are_removed_from_tables_with_any_column(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text, 5), (2, text + " more", 1), (3, "else", 2)], "doc_id bigint, text string, _dropped bigint")
+    kept = substring_dedup.remove_repeated_passages(docs.withColumnRenamed("_dropped", "copied")).collect()
+    assert {(r["doc_id"], r["copied"], r["n_removed"]) for r in kept} == {(1, 5, 0), (2, 1, 60), (3, 2, 0)}
+    assert {tuple(r) for r in near_dedup.drop_near_duplicates(docs).select("doc_id", "_dropped").collect()} == {(1, 5), (3, 2)}

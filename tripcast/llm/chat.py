@@ -36,7 +36,7 @@ def prefix_prints(turns: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("conv_id").orderBy("number")
     rolled = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    a, b = (F.xxhash64(F.lit(seed), "number", F.coalesce("role", F.lit("")), F.col("text").isNull(), "text") for seed in ("a", "b"))
+    a, b = (F.xxhash64(F.lit(seed), "number", F.col("role").isNull(), F.coalesce("role", F.lit("")), F.col("text").isNull(), "text") for seed in ("a", "b"))
     return turns.select(
         "conv_id",
         F.col("number").alias("turns"),

@@ -267,4 +267,4 @@ def find_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` whose doc_id `find_near_duplicates` keeps, with their columns unchanged."""
     dropped = find_near_duplicates(docs, n, percent).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].cast("bigint") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"].cast("bigint") == dropped["_dropped"], "left_anti")

@@ -117,8 +117,8 @@ def _text_hash() -> Column:
     return F.xxhash64("text")
 
 
-def _is_copied() -> Column:
-    return F.coalesce(F.array_contains("copied", _text_hash()), F.lit(False))
+def _is_copied(copied: str = "copied") -> Column:
+    return F.coalesce(F.array_contains(copied, _text_hash()), F.lit(False))
 
 
 def repeated_passages(docs: DataFrame, copies: DataFrame, n: int = WINDOW) -> DataFrame:
@@ -189,9 +189,9 @@ def remove_repeated_passages(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     copies = repeated_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
     left = repeated_passages(docs, copies, n).select(F.col("doc_id").alias("_of"), F.col("left").alias("_left"))
-    copies = copies.select(F.col("doc_id").alias("_copy"), "copied")
+    copies = copies.select(F.col("doc_id").alias("_copy"), F.col("copied").alias("_copied"))
     number = F.col("doc_id").cast("bigint")
     rows = docs.select(*[F.col(f"`{c}`") for c in columns]).join(left, number == F.col("_of"), "left").join(copies, number == F.col("_copy"), "left")
-    cut = rows.withColumn("_cut", _cut(F.col("text"), F.col("_left"), _is_copied(), n))
+    cut = rows.withColumn("_cut", _cut(F.col("text"), F.col("_left"), _is_copied("_copied"), n))
     plain = [F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns]
     return cut.select(*plain, "_cut.n_words", "_cut.n_removed")
