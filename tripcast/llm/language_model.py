@@ -35,15 +35,20 @@ GROUP_WORDS = 4
 MOST_GROUPS = 1 << 20
 # Branches of a layer on the way to a group, as a power of two.
 BRANCH_BITS = 5
-# Least hashed rows of weights for classes and for words within a class; they grow with the groups.
+# Least hashed rows of weights for classes and for words within a class; they grow with the training tokens.
 CLASS_ROWS = 1 << 13
 WORD_ROWS = 1 << 14
+TOKENS_PER_ROW = 64
 # Rows are sorted as 16-bit numbers.
 MOST_ROWS = 1 << 16
+# Sums of the tasks' changes are made in two steps beyond so many tasks.
+TASKS_ADDED_AT_ONCE = 32
 # Few enough for their scores to stay in a core's cache.
 STEP_TOKENS = 4096
 LEARNING_RATE = 1.0
 ROUNDS = 2
+# Every task sends all weights, so there is one for each core, and more only if each has this many tokens.
+TASK_TOKENS = 1 << 24
 TASKS_PER_CORE = 4
 # Words with at least this share of all tokens are known to every task: a million at most.
 FREQUENT_SHARE = 1e-6
@@ -152,11 +157,12 @@ class MaxEnt:
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
         groups = vocabulary.group_counts()
         self.group_bits = len(groups).bit_length() - 1
-        rows = [min(MOST_ROWS, max(least, len(groups))) for least in (CLASS_ROWS, WORD_ROWS)]
+        grown = 1 << (vocabulary.total // TOKENS_PER_ROW).bit_length()
+        rows = [min(MOST_ROWS, max(least, grown)) for least in (CLASS_ROWS, WORD_ROWS)]
         shapes = [(rows[0], CLASSES + 1), (rows[1], CLASS_SIZE)]
         shapes += [(rows[1], 1 << min(BRANCH_BITS, self.group_bits - k)) for k in range(0, self.group_bits, BRANCH_BITS)]
         ends = np.cumsum([a * b for a, b in shapes])
-        self.weights = np.zeros(ends[-1], dtype=np.float32) if weights is None else weights.copy()
+        self.weights = np.zeros(ends[-1], dtype=np.float32) if weights is None else weights.astype(np.float32)
         self.by_class, self.by_word, *self.by_branch = (x.reshape(shape) for x, shape in zip(np.split(self.weights, ends[:-1]), shapes))
         # Corpus shares are the starting point; places without a word can't be drawn.
         inside = vocabulary.numbers < CLASSES * CLASS_SIZE
@@ -235,20 +241,25 @@ class MaxEnt:
                     starts = np.cumsum(times[again]) - times[again]
                     sums[again] = np.add.reduceat(gradient.take(order[np.repeat(times > 1, times)], axis=0), starts, axis=0)
                 sums *= (LEARNING_RATE / (times + 3)).astype(np.float32)[:, None]
-                table[used[first]] += sums
+                sums += table.take(used[first], axis=0)
+                table[used[first]] = sums
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
     """Weights after `rounds` rounds; each text is used in one round, chosen by hash."""
     spark = texts.sparkSession
     weights = MaxEnt(vocabulary).weights
-    slots = max(1, int(spark.sparkContext.defaultParallelism ** 0.5))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(TASKS_PER_CORE * cores, max(cores, vocabulary.total // rounds // TASK_TOKENS))
+    slots = 1 if tasks <= TASKS_ADDED_AT_ONCE else int(tasks**0.5)
     for number in range(rounds):
-        sent = spark.sparkContext.broadcast((astuple(vocabulary), weights))
+        # Half precision is enough to send weights and their changes; before the first round there are none.
+        sent = spark.sparkContext.broadcast((astuple(vocabulary), weights.astype(np.float16) if number else None))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, start = Vocabulary(*sent.value[0]), sent.value[1]
-            model, seen = MaxEnt(known, start), 0
+            known = Vocabulary(*sent.value[0])
+            model, seen = MaxEnt(known, sent.value[1]), 0
+            start = model.weights.copy()
             for batch in batches:
                 for _, _, raw, offsets in text_pieces(batch.column(0)):
                     text, found = tokens(Words(raw, offsets, lower=True))
@@ -259,7 +270,6 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.
                     seen += len(found)
             if seen:
                 parts = range(0, len(model.weights), BLOCK_VALUES)
-                # Changes are small, so half precision is enough to send them.
                 change = (model.weights - start).astype(np.float16)
                 packed = [change[k : k + BLOCK_VALUES].tobytes() for k in parts]
                 slot = TaskContext.get().partitionId() % slots
@@ -268,14 +278,15 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.
                 yield pa.RecordBatch.from_arrays(columns, ["block", "slot", "seen", "sums"])
 
         mine = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).select("text")
-        # Every task sends all weights, so their number follows the cluster and not the input.
-        mine = mine.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        blocks = mine.mapInArrow(run, "block int, slot int, seen double, sums binary")
-        blocks = _added(_added(blocks, "block", "slot", changes=True).withColumn("slot", F.lit(0)), "block", "slot").collect()
+        blocks = mine.coalesce(tasks).mapInArrow(run, "block int, slot int, seen double, sums binary")
+        blocks = _added(blocks, "block", "slot", changes=True)
+        if slots > 1:
+            blocks = _added(blocks.withColumn("slot", F.lit(0)), "block", "slot")
+        blocks = blocks.collect()
         if blocks:
             blocks.sort(key=lambda r: r["block"])
             weights = weights + np.concatenate([np.frombuffer(r["sums"], np.float32) / np.float32(r["seen"]) for r in blocks])
-        sent.unpersist()
+        sent.destroy()
     return weights
 
 
@@ -297,7 +308,7 @@ def _added(blocks: DataFrame, *keys: str, changes: bool = False) -> DataFrame:
 
 def _score_rows(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
     """One row per text with its sums over frequent words, and one per other word, whose count is still to be found."""
-    sent = docs.sparkSession.sparkContext.broadcast((astuple(vocabulary), weights))
+    sent = docs.sparkSession.sparkContext.broadcast((astuple(vocabulary), weights.astype(np.float16)))
     kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "model": pa.float64(), "hash": pa.int64(), "times": pa.int64()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -351,9 +362,10 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = ROUNDS) ->
     counts = count_tokens(texts).checkpoint()
     vocabulary = read_vocabulary(counts)
     rows = _score_rows(docs, vocabulary, train(texts, vocabulary, rounds))
-    # Frequent words never reach this join, so no key of it is hot.
+    # Frequent words never reach this join, and rows without a word are spread by their text.
     rare = counts.filter(F.col("n") < max(1.0, vocabulary.total * FREQUENT_SHARE))
-    joined = rows.join(rare, "hash", "left")
+    rare = rare.withColumnRenamed("hash", "rare")
+    joined = rows.join(rare, (F.coalesce("hash", "text_id") == F.col("rare")) & F.col("hash").isNotNull(), "left")
     own = F.when(F.col("hash").isNotNull(), F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5))
     sums = joined.groupBy("doc_id", "text_id").agg(
         F.count("n_tokens").alias("_copies"),
