@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripcast.plans import boosted, classify, clustering, events, features, holdout, population, sessions, timed, tuning, users
+from tripcast.plans import boosted, classify, clustering, drift, events, features, holdout, paths, population, sessions, timed, tuning, users
 from tripcast.sources import loaders
 from tripcast.sources.exports import import_csv
 
@@ -45,6 +45,7 @@ JOBS = {
         holdout.holdout_accuracy_by_model, holdout.calibration_by_model, holdout.class_report_by_model,
         holdout.boosted_trees_feature_importance, tuning.boosted_trees_tuning, sessions.device_switch_rate, population.user_population_features,
         timed.session_gap_sessionization, timed.time_of_day_features, timed.pre_booking_features,
+        paths.pre_booking_action_paths, drift.new_user_drift,
         loaders.load_train_users, loaders.load_test_users, loaders.load_sessions, loaders.load_buckets,
     ]
 }
