@@ -170,15 +170,21 @@ class MaxEnt:
         shares[vocabulary.numbers[inside]] = vocabulary.counts[inside]
         shares = shares.reshape(CLASSES, CLASS_SIZE)
         with np.errstate(divide="ignore"):
-            self.class_bias = np.log(np.append(shares.sum(axis=1), vocabulary.others())).astype(np.float32)
-            self.word_bias = np.maximum(np.log(shares), -1e4).astype(np.float32)
-        self.class_bias = np.maximum(self.class_bias - self.class_bias.max(), -1e4)
+            self.class_bias = self._bias(np.log(np.append(shares.sum(axis=1), vocabulary.others())))
+            self.word_bias = self._bias(np.log(shares))
         self.branch_bias, nodes = [], 1
         for table in self.by_branch:
             branches = table.shape[1]
-            self.branch_bias.append(np.log(groups.reshape(nodes, branches, -1).sum(axis=2)).astype(np.float32))
+            self.branch_bias.append(self._bias(np.log(groups.reshape(nodes, branches, -1).sum(axis=2))))
             nodes *= branches
 
+    @staticmethod
+    def _bias(shares: np.ndarray) -> np.ndarray:
+        """Logarithms of shares, less the largest of each node; a node without words keeps equal ones."""
+        top = shares.max(axis=-1, keepdims=True)
+        filled = np.isfinite(top)
+        return np.where(filled, np.maximum(shares - np.where(filled, top, 0), -1e4), 0).astype(np.float32)
+
     @staticmethod
     def features(text: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
         """Hashes of the three contexts of every token; before a text's first word stands a blank."""
@@ -188,17 +194,17 @@ class MaxEnt:
         return [mix(one + np.uint64(1)), mix(mix(one + np.uint64(2)) + two), mix(two + np.uint64(3))]
 
     @staticmethod
-    def _softmax(scores: np.ndarray) -> np.ndarray:
-        np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return scores
+    def _powers(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exponentials of the scores and their sum per token; the largest bias of each node is 0, so they stay in range."""
+        np.exp(np.minimum(scores, 80, out=scores), out=scores)
+        return scores, np.einsum("ij->i", scores)
 
     def _layers(self, features: list[np.ndarray], number: np.ndarray):
-        """For each layer: the tokens it covers, weight rows per feature, probabilities and the right column."""
+        """For each layer: the tokens it covers, its weights, their rows per feature, powers with their sums, and the right column."""
         group = np.minimum(number // CLASS_SIZE, CLASSES)
         rows = [(f & np.uint64(len(self.by_class) - 1)).astype(np.int64) for f in features]
         scores = reduce(np.add, (self.by_class.take(r, axis=0) for r in rows)) + self.class_bias
-        yield np.arange(len(number)), self.by_class, rows, self._softmax(scores), group
+        yield np.arange(len(number)), self.by_class, rows, self._powers(scores), group
         inner = np.flatnonzero(group < CLASSES)
         if len(inner):
             yield self._inner(inner, self.by_word, self.word_bias, features, group[inner], number[inner] % CLASS_SIZE)
@@ -215,19 +221,19 @@ class MaxEnt:
         own = node.astype(np.uint64) * np.uint64(0x9E3779B1)
         rows = [((f[at] >> np.uint64(20)) + own & np.uint64(len(table) - 1)).astype(np.int64) for f in features]
         scores = reduce(np.add, (table.take(r, axis=0) for r in rows)) + bias.take(node, axis=0)
-        return at, table, rows, self._softmax(scores), right
+        return at, table, rows, self._powers(scores), right
 
     def log10(self, features: list[np.ndarray], number: np.ndarray) -> np.ndarray:
         """log10 probability of each token's word or, outside the model, of its group."""
         out = np.zeros(len(number))
-        for at, _, _, chances, right in self._layers(features, number):
-            out[at] += np.log10(np.maximum(chances[np.arange(len(at)), right], 1e-30))
+        for at, _, _, (powers, sums), right in self._layers(features, number):
+            out[at] += np.log10(np.maximum(powers[np.arange(len(at)), right] / sums, 1e-30))
         return out
 
     def step(self, features: list[np.ndarray], number: np.ndarray) -> None:
         """One gradient step; each weight row moves by the mean gradient of the tokens that use it."""
-        for at, table, rows, gradient, right in self._layers(features, number):
-            np.negative(gradient, out=gradient)
+        for at, table, rows, (gradient, sums), right in self._layers(features, number):
+            gradient /= -sums[:, None]
             gradient[np.arange(len(at)), right] += 1
             for row in rows:
                 order = np.argsort(row.astype(np.uint16), kind="stable")
