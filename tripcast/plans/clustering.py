@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import date_epoch_seconds, parse_iso_date
 from tripcast.models.kmeans import kmeans_from_distances, kmeans_rows, pair_distances
-from tripcast.operators.aggregate import unpivot_values
 from tripcast.operators.encode import ordinal_codes, replace_by_codes
 from tripcast.operators.filters import drop_null_rows, drop_sentinel_rows, keep_valid_dates
 from tripcast.operators.order import with_position
@@ -81,10 +80,9 @@ def heatmap_tile_table(matrix: DataFrame, features: list[str], bins: int = 100)
     """(row_bin, feature, mean_value, n_rows) over rows in row_id order."""
     pos, n = with_position(matrix, ["row_id"])
     binned = pos.withColumn("row_bin", F.floor(F.col("position") * F.lit(bins) / F.lit(max(n, 1))).cast("bigint"))
-    counts = binned.groupBy("row_bin").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    long = unpivot_values(binned, ["row_bin"], features, "feature", "value").withColumn("value", F.col("value").cast("double"))
-    means = long.groupBy("row_bin", "feature").agg(F.avg("value").alias("mean_value"))
-    return means.join(counts, "row_bin").select("row_bin", "feature", "mean_value", "n_rows")
+    means = binned.groupBy("row_bin").agg(F.count(F.lit(1)).alias("n_rows"), *[F.avg(c).alias(c) for c in features])
+    tiles = means.unpivot(["row_bin", "n_rows"], features, "feature", "mean_value")
+    return tiles.select("row_bin", "feature", "mean_value", "n_rows")
 
 
 def heatmap_tiles(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
