@@ -236,3 +236,12 @@ def test_jobs_over_tables(spark, tiny_dir):
     for r in jobs.secrets_in_documents(spark, tiny_dir).collect():
         assert r["base_sha256"] == hashlib.sha256(base_spans(rows[r["doc_id"]]).encode()).hexdigest()
     assert {r["doc_id"]: r["component_id"] for r in jobs.near_duplicate_groups(spark, tiny_dir).collect()} == groups_of(rows, 4)
+
+
+def test_stored_order_leaves_clashing_columns_alone(spark, tmp_path):
+    rows = [(k, f"text {k}", "a", k, "b") for k in range(20)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, _path string, _row bigint, _order string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.cut_shards(spark, docs, "")
+    assert found.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(tuple(r)[:5] for r in found.collect()) == rows

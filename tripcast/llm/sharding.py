@@ -42,8 +42,9 @@ def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
     before = [0, *accumulate(r["n"] for r in files)]
     starts = docs.sparkSession.createDataFrame([(r["path"], b) for r, b in zip(files, before)], "_path string, _before bigint")
     place = (F.col("_before") + F.col("_row")) * F.lit(((1 << 63) - 1) // max(1, before[-1]))
-    placed = docs.select("*", file["file_path"].alias("_path"), file["row_index"].alias("_row")).join(F.broadcast(starts), "_path")
-    return placed.withColumn(name, place).drop("_path", "_row", "_before")
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")
+    placed = docs.select(own, file["file_path"].alias("_path"), file["row_index"].alias("_row")).join(F.broadcast(starts), "_path")
+    return placed.select("_doc.*", place.alias(name))
 
 
 def byte_size(text: Column) -> Column:
