@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the shard and slot of each document, in the order in which the table is stored."""
-    return sharding.shard_documents(sharding.with_stored_order(docs, "_order"), order="_order")
+    order = max(docs.columns, key=len) + "_order"  # longer than any column there is
+    return sharding.shard_documents(sharding.with_stored_order(docs, order), order=order)
 
 
 STAGES = [
