@@ -257,3 +257,14 @@ def test_kernel_svm_one_vs_one_votes_on_three_rings(spark):
     svm = KernelSVM(["x", "z"], cost=10.0, gamma=1.0, dim=200, max_iter=100, multiclass="ovo").fit(df)
     pred = svm.predict(df, ["label"]).collect()
     assert np.mean([p["prediction"] == p["label"] for p in pred]) > 0.9
+
+
+def test_kernel_svm_stores_no_mapped_rows(spark):
+    rng = np.random.default_rng(3)
+    rows = [(float(x), float(z), float(x * x + z * z > 2)) for x, z in rng.normal(0, 1.5, (300, 2))]
+    df = spark.createDataFrame(rows, "x double, z double, label double")
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(stored())
+    svm = KernelSVM(["x", "z"], cost=10.0, gamma=1.0, dim=100).fit(df)
+    assert set(stored()) <= before
+    assert np.mean([p["prediction"] == p["label"] for p in svm.predict(df, ["label"]).collect()]) > 0.95
