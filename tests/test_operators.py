@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tripcast.operators.order import exact_quantiles, kth_values, split_ordered, with_position, with_previous_row
+from tripcast.operators.order import exact_quantiles, kth_values, repeats_of_previous_row, split_ordered, with_position, with_previous_row
 from tripcast.operators.rank import sorted_classes
 
 
@@ -91,3 +91,13 @@ def test_sorted_classes_relative_tolerance(spark):
     df = spark.createDataFrame([([-100.0, -100.0 * (1 + 1e-12), -50.0],)], "p array<double>")
     out = df.select(sorted_classes(F.col("p"), ["a", "b", "c"], rel_tol=1e-9)).first()[0]
     assert out == ["c", "b", "a"]
+
+
+def test_repeated_rows_are_found_by_sorting_digests_once(spark):
+    rows = [(1, "a", None, 0.0), (2, "a", None, -0.0), (3, None, "a", 0.0), (4, None, "a", 0.0), (5, None, "a", None), (6, None, "a", None), (7, "a", "b", 1.0)]
+    df = spark.createDataFrame(rows, "row_id long, action string, kind string, secs double")
+    for size in (2, 100):
+        found = repeats_of_previous_row(df, "row_id", ["action", "kind", "secs"], rows_per_bucket=size)
+        assert sorted(map(tuple, found.collect())) == [(2, 1), (4, 3), (6, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [lag") == 1
