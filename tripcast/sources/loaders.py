@@ -66,7 +66,7 @@ def load_users(spark: SparkSession, tables_dir: str, name: str, out_dir: str, ot
 
 def load_user_sessions(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """The log as typed rows (NaN seconds as NULL) plus a validation report."""
-    from tripcast.operators.order import with_previous_row
+    from tripcast.operators.order import repeats_of_previous_row
     from tripcast.plans.sessions import LINE_COLUMNS
 
     log = read_table(spark, tables_dir, "user_sessions")
@@ -75,11 +75,7 @@ def load_user_sessions(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     ids = read_table(spark, tables_dir, "train_users").select("id").unionByName(read_table(spark, tables_dir, "test_users").select("id"))
     known = typed.where(F.col("user_id").isNotNull()).groupBy("user_id").count()
     unknown_rows = known.join(ids, known["user_id"] == ids["id"], "left_anti").agg(F.sum("count")).first()[0] or 0
-    prev = with_previous_row(typed, "row_id", LINE_COLUMNS)
-    same = F.lit(True)
-    for c in LINE_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
-    repeated = prev.where(F.col("prev_row_id").isNotNull() & same).count()
+    repeated = repeats_of_previous_row(typed, "row_id", LINE_COLUMNS).count()
     report = typed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_rows"),
