@@ -11,12 +11,14 @@ from tripcast.models.spark_models import feature_list, fit_logistic, vectors
 from tripcast.operators.encode import collect_labels, label_encode, replace_by_codes
 from tripcast.operators.filters import drop_sentinel_rows
 from tripcast.plans import boosted, classify, holdout, sessions, users
+from tripcast.plans.features import user_features
 from tripcast.settings import scratch_path
 from tripcast.sources import loaders
 from tripcast.sources.csv import csv_sink
 from tripcast.sources.exports import import_csv
 from tripcast.sources.tables import SCHEMAS, read_table, read_test_users, read_train_users
 from tripcast.streaming.keyed_table import KeyedBatchTable
+from tripcast.streaming.refresh import UserFeatureRefresh
 from tripcast.streaming.scoring import fit_and_save, stream_new_user_top5
 
 
@@ -115,3 +117,21 @@ def test_arriving_users_are_scored_like_the_batch_job(spark, tiny_dir):
     table = stream_new_user_top5(spark, f"{work}/landing", f"{work}/model", f"{work}/table", f"{work}/checkpoint", max_files_per_trigger=1)
     found = {(r["id"], r["rank"], r["country"]) for r in table.all_rows(spark).collect()}
     assert found == {(r["id"], r["rank"], r["country"]) for r in boosted.boosted_trees_top5(spark, tiny_dir, params).collect()}
+
+
+def test_refresh_keeps_log_lines_and_rebuilds_known_users_from_them(spark, tiny_dir):
+    """A batch of lines is stored as it came; the features equal those built at once, whatever arrives first."""
+    train, test, log = (read_table(spark, tiny_dir, t) for t in ("train_users", "test_users", "user_sessions"))
+    early, late = log.where("row_id % 2 = 0"), log.where("row_id % 2 = 1")
+    work = scratch_path(spark, "refresh-test")
+    refresh = UserFeatureRefresh(spark, work)
+    refresh.apply(0, log=early)
+    assert refresh.table() is None
+    assert refresh.lines.all_rows(spark).count() == early.where("user_id is not null").count()
+    refresh.apply(1, train=train, test=test)
+    refresh.apply(2, log=late)
+    refresh = UserFeatureRefresh(spark, work)
+    refresh.apply(2, log=late)
+    columns = ["id", "is_train", "country_destination", "age", "action_counts", "most_used_device", "secs_median", "long_pauses", "session_length"]
+    found, wanted = ({r["id"]: r for r in t.select(*columns).collect()} for t in (refresh.table(), user_features(spark, tiny_dir)))
+    assert found == wanted

@@ -1,25 +1,31 @@
 """Incremental refresh of the model-ready user feature table.
 
 New user rows and new log lines arrive in batches, in any interleaving.  The
-session side keeps per-(user, kind, value) entries, merged by key; the user
-side keeps the latest row per id.  Each batch rebuilds the features of the
-ids it touched (new users, and users with new log lines) and upserts them by
-id.  A user whose log lines came before its user row is complete as soon as
-the row arrives.  Progress is the highest applied batch id, stored with the
-tables, so a restart skips what is done and a replayed batch rewrites the
-same rows.
+session side keeps the log lines as they came, which needs no shuffle; the
+user side keeps the latest row per id.  Each batch rebuilds the features of
+the known users it touched (new users, and users with new log lines) from
+their lines and upserts them by id.  A user whose log lines came before its
+user row is complete as soon as the row arrives.  Progress is the highest
+applied batch id, stored with the tables, so a restart skips what is done and
+a replayed batch rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions import clean_age
-from tripcast.plans.features import ATTRIBUTE_COLUMNS, USER_FEATURE_COLUMNS
-from tripcast.plans.users import STACKED_COLUMNS, date_feature_columns
+from tripcast.plans.features import user_feature_table
+from tripcast.plans.sessions import logged
+from tripcast.plans.users import STACKED_COLUMNS
+from tripcast.settings import broadcast_if_small
+from tripcast.sources.tables import SESSION_CATEGORY_COLUMNS
 from tripcast.streaming.keyed_table import KeyedBatchTable
-from tripcast.streaming.sessions import entry_rows, features_from_entries
+
+# What the session features are made from.
+LINE_COLUMNS = ["user_id", *SESSION_CATEGORY_COLUMNS, "secs_elapsed"]
 
 
 class UserFeatureRefresh:
@@ -28,7 +34,7 @@ class UserFeatureRefresh:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.users = KeyedBatchTable(f"{state_dir}/users", ["id"])
-        self.entries = KeyedBatchTable(f"{state_dir}/entries", ["user_id", "kind", "value"])
+        self.lines = KeyedBatchTable(f"{state_dir}/lines", ["user_id"], snapshot_every=None)
         self.features = KeyedBatchTable(f"{state_dir}/features", ["id"])
         self.progress = KeyedBatchTable(f"{state_dir}/progress", ["one"])
 
@@ -46,48 +52,29 @@ class UserFeatureRefresh:
             parts.append(train.withColumn("is_train", F.lit(True)))
         if test is not None:
             parts.append(test.withColumn("is_train", F.lit(False)))
-        touched = []
         if parts:
             new_users = parts[0]
             for p in parts[1:]:
                 new_users = new_users.unionByName(p, allowMissingColumns=True)
-            new_users = new_users.select(*STACKED_COLUMNS)
-            self.users.write(new_users, batch_id)
-            touched.append(new_users.select("id"))
+            self.users.write(new_users.select(*STACKED_COLUMNS), batch_id)
         if log is not None:
-            merged = entry_rows(log).groupBy("user_id", "kind", "value").agg(
-                F.count(F.lit(1)).cast("bigint").alias("n"), F.coalesce(F.sum("secs_elapsed"), F.lit(0.0)).alias("secs")
-            )
-            old = self.entries.current(spark, before=batch_id)
-            if old is not None:
-                hit = old.join(merged.select("user_id").distinct(), "user_id", "left_semi")
-                merged = merged.unionByName(hit).groupBy("user_id", "kind", "value").agg(
-                    F.sum("n").alias("n"), F.sum("secs").alias("secs")
-                )
-            self.entries.write(merged, batch_id)
-            touched.append(merged.select(F.col("user_id").alias("id")).distinct())
-        if touched:
-            ids = touched[0]
-            for t in touched[1:]:
-                ids = ids.unionByName(t)
-            ids = ids.distinct()
-            users = self.users.current(spark, before=batch_id + 1)
-            if users is not None:
-                mine = users.join(ids, "id", "left_semi")
-                entries = self.entries.current(spark, before=batch_id + 1)
-                feats = self._features(mine, entries)
-                self.features.write(feats, batch_id)
+            self.lines.write(logged(log).select(*LINE_COLUMNS), batch_id)
+        users = self.users.current(spark, before=batch_id + 1)
+        if users is not None and (parts or log is not None):
+            touched = [self.users.batch(spark, batch_id).select("id")] if parts else []
+            if log is not None:
+                touched.append(self.lines.batch(spark, batch_id).select(F.col("user_id").alias("id")))
+            ids = reduce(DataFrame.union, touched).distinct()
+            self.features.write(self._features(users.join(ids, "id", "left_semi")), batch_id)
         self.progress.write(spark.createDataFrame([("p", batch_id)], "one string, batch_id bigint"), batch_id)
 
-    def _features(self, users: DataFrame, entries: DataFrame | None) -> DataFrame:
-        base = users.select(
-            "id", "is_train", "country_destination", clean_age("age").alias("age"), *ATTRIBUTE_COLUMNS, *date_feature_columns()
-        )
-        if entries is None:
-            entries = self.spark.createDataFrame([], "user_id string, kind string, value string, n bigint, secs double")
-        sf = features_from_entries(entries.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
-        j = base.join(sf, base["id"] == sf["user_id"], "left")
-        return j.select(*USER_FEATURE_COLUMNS)
+    def _features(self, users: DataFrame) -> DataFrame:
+        lines = self.lines.all_rows(self.spark)
+        if lines is None:
+            lines = self.spark.createDataFrame([], "user_id string, action string, action_type string, action_detail string, device_type string, secs_elapsed double")
+        # Lines of other users are left out before anything is shuffled.
+        mine = broadcast_if_small(users.select(F.col("id").alias("user_id")))
+        return user_feature_table(users, lines.join(mine, "user_id", "left_semi"))
 
     def table(self) -> DataFrame | None:
         """The current user feature table: one row per id."""
