@@ -268,3 +268,29 @@ def test_kernel_svm_stores_no_mapped_rows(spark):
     svm = KernelSVM(["x", "z"], cost=10.0, gamma=1.0, dim=100).fit(df)
     assert set(stored()) <= before
     assert np.mean([p["prediction"] == p["label"] for p in svm.predict(df, ["label"]).collect()]) > 0.95
+
+
+def test_boosting_sums_packed_rows_like_plain_ones(spark, monkeypatch):
+    """Packed rows give the same sums as arrays, as plain sums and where those would be too many; unpacking restores the arrays."""
+    rng = np.random.default_rng(13)
+    k, n, params = 3, 300, BoostParams(max_bins=8)
+    mask, edges = np.array([False, True, False, True]), {0: np.arange(7.0), 2: np.arange(3.0)}
+    rows = []
+    for i in range(n):
+        idx = sorted(rng.choice(4, int(rng.integers(0, 5)), replace=False).tolist())
+        rows.append((i, int(rng.integers(-1, k)), idx, [1 if mask[f] else int(rng.integers(0, len(edges[f]) + 1)) for f in idx], rng.normal(size=k).tolist()))
+    plain = spark.createDataFrame(rows, "key long, y int, idx array<int>, bin array<int>, margin array<double>").coalesce(1)
+    cells = boosting.CellCodes(edges, 4, mask)
+    packed = cells.pack(plain)
+    assert {tuple(map(str, r)) for r in cells.unpack(packed).select(*plain.columns).collect()} == {tuple(map(str, r)) for r in plain.collect()}
+    trees, allowed = boosting._Trees(k, 2), rng.random((k, 4)) < 0.7
+    trees.feat[:, 0], trees.thr[:, 0], trees.expand[:, 1:3] = [0, 2, 1], [3, 1, 0], True
+
+    def sums(df, *codes):
+        found = df.mapInArrow(boosting._histogram_fn(k, 4, mask, trees, 1, 0, params, allowed, (None,), *codes), boosting.HISTOGRAMS)
+        return {key: (round(g, 9), round(h, 9)) for r in found.collect() for key, g, h in zip(r["key"], r["g"], r["h"])}
+
+    wanted = sums(plain)
+    assert len(wanted) > 2 * k and sums(packed, cells) == wanted
+    monkeypatch.setattr(boosting, "MOST_DENSE_SUMS", 0)
+    assert sums(packed, cells) == wanted
