@@ -20,6 +20,7 @@ from tripcast.sources.tables import SCHEMAS, read_table, read_test_users, read_t
 from tripcast.streaming.keyed_table import KeyedBatchTable
 from tripcast.streaming.refresh import UserFeatureRefresh
 from tripcast.streaming.scoring import fit_and_save, stream_new_user_top5
+from tripcast.streaming.sessions import stream_session_features
 
 
 def test_jobs_start_from_csv_exports(spark, tiny_dir, tmp_path):
@@ -135,3 +136,17 @@ def test_refresh_keeps_log_lines_and_rebuilds_known_users_from_them(spark, tiny_
     columns = ["id", "is_train", "country_destination", "age", "action_counts", "most_used_device", "secs_median", "long_pauses", "session_length"]
     found, wanted = ({r["id"]: r for r in t.select(*columns).collect()} for t in (refresh.table(), user_features(spark, tiny_dir)))
     assert found == wanted
+
+
+def test_streamed_session_features_are_rebuilt_from_stored_lines(spark):
+    """Lines of one user in two files, with a stop in between, give the features of all lines at once."""
+    lines = [("a", "show", "view", None, "Mac", 10.0, 1), ("b", "index", None, "x", "iPad", None, 2), (None, "show", "view", "x", "Mac", 5.0, 3),
+             ("a", "show", None, "x", "iPad", 90000.0, 4), ("a", "index", "view", "x", "Mac", 0.0, 5), ("c", None, None, None, None, 7.0, 6)]
+    log, work = spark.createDataFrame(lines, SCHEMAS["user_sessions"]), scratch_path(spark, "features-test")
+    for part in (log.where("row_id <= 3"), log.where("row_id > 3")):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        table = stream_session_features(spark, f"{work}/landing", f"{work}/table", f"{work}/lines", f"{work}/checkpoint")
+    kept = KeyedBatchTable(f"{work}/lines", ["user_id"], snapshot_every=None).all_rows(spark)
+    assert kept.count() == 5
+    wanted = sessions.session_feature_table(log)
+    assert {r["user_id"]: r for r in table.current(spark).select(*wanted.columns).collect()} == {r["user_id"]: r for r in wanted.collect()}

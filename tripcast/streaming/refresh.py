@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 from tripcast.plans.features import user_feature_table
 from tripcast.plans.sessions import logged
 from tripcast.plans.users import STACKED_COLUMNS
-from tripcast.settings import broadcast_if_small
-from tripcast.sources.tables import SESSION_CATEGORY_COLUMNS
 from tripcast.streaming.keyed_table import KeyedBatchTable
-
-# What the session features are made from.
-LINE_COLUMNS = ["user_id", *SESSION_CATEGORY_COLUMNS, "secs_elapsed"]
+from tripcast.streaming.sessions import LINE_COLUMNS, lines_of
 
 
 class UserFeatureRefresh:
@@ -72,9 +68,7 @@ class UserFeatureRefresh:
         lines = self.lines.all_rows(self.spark)
         if lines is None:
             lines = self.spark.createDataFrame([], "user_id string, action string, action_type string, action_detail string, device_type string, secs_elapsed double")
-        # Lines of other users are left out before anything is shuffled.
-        mine = broadcast_if_small(users.select(F.col("id").alias("user_id")))
-        return user_feature_table(users, lines.join(mine, "user_id", "left_semi"))
+        return user_feature_table(users, lines_of(lines, users.select(F.col("id").alias("user_id"))))
 
     def table(self) -> DataFrame | None:
         """The current user feature table: one row per id."""
