@@ -20,7 +20,7 @@ from tripcast.sources.tables import SCHEMAS, read_table, read_test_users, read_t
 from tripcast.streaming.keyed_table import KeyedBatchTable
 from tripcast.streaming.refresh import UserFeatureRefresh
 from tripcast.streaming.scoring import fit_and_save, stream_new_user_top5
-from tripcast.streaming.sessions import stream_session_features
+from tripcast.streaming.sessions import stream_category_counts, stream_session_features
 
 
 def test_jobs_start_from_csv_exports(spark, tiny_dir, tmp_path):
@@ -150,3 +150,19 @@ def test_streamed_session_features_are_rebuilt_from_stored_lines(spark):
     assert kept.count() == 5
     wanted = sessions.session_feature_table(log)
     assert {r["user_id"]: r for r in table.current(spark).select(*wanted.columns).collect()} == {r["user_id"]: r for r in wanted.collect()}
+
+
+def test_streamed_counts_hold_no_state_per_user(spark):
+    """Values in several batches are added up, a run without new files changes nothing, and no state store is kept."""
+    lines = [("a", "show", "view", None, "Mac", 10.0, 1), ("b", "show", None, "x", "iPad", None, 2), (None, "show", "view", "x", "Mac", 5.0, 3),
+             ("a", "show", None, "x", "iPad", 1.0, 4), ("a", "index", "view", "x", "Mac", 0.0, 5), ("c", None, None, None, None, 7.0, 6)]
+    log, work = spark.createDataFrame(lines, SCHEMAS["user_sessions"]), scratch_path(spark, "counts-test")
+    for part in (log.where("row_id <= 3"), log.where("row_id > 3"), None):
+        if part is not None:
+            part.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        table = stream_category_counts(spark, f"{work}/landing", f"{work}/table", f"{work}/checkpoint", max_files_per_trigger=1)
+    wanted = {("a", "action", "show", 2), ("a", "action", "index", 1), ("a", "action_type", "view", 2), ("a", "action_detail", "x", 2),
+              ("b", "action", "show", 1), ("b", "action_detail", "x", 1)}
+    rows = table.current(spark).select("user_id", "source_column", "value", "n").collect()
+    assert len(rows) == len(wanted) and {tuple(r) for r in rows} == wanted
+    assert KeyedBatchTable(f"{work}/checkpoint", [])._numbers(spark, f"{work}/checkpoint/state", "") == []
