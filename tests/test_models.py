@@ -294,3 +294,18 @@ def test_boosting_sums_packed_rows_like_plain_ones(spark, monkeypatch):
     assert len(wanted) > 2 * k and sums(packed, cells) == wanted
     monkeypatch.setattr(boosting, "MOST_DENSE_SUMS", 0)
     assert sums(packed, cells) == wanted
+
+
+def test_logistic_fit_passes_over_few_partitions(spark, monkeypatch):
+    """The tasks of each step follow the rows, not the partitions that they arrive in."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    from tripcast.models import spark_models
+
+    seen, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = spark.range(0, 60, 1, 30).select((F.col("id") % 3).cast("double").alias("label"), array_to_vector(F.array((F.col("id") % 2).cast("double"))).alias("features"))
+    spark_models.fit_logistic(rows, 60)
+    assert seen == [1]
+    assert [spark_models.partitions_for_fit(n, 12) for n in (0, 58_000, 4_000_000, 60_000_000)] == [1, 5, 12, 30]
