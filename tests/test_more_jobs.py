@@ -158,3 +158,10 @@ def test_svm_job_shapes(spark, tiny_dir):
     assert pred.join(split, cond, "left_anti").count() == 0
     labels = {r[0] for r in read_train_users(spark, tiny_dir).select("country_destination").distinct().collect()}
     assert {r[0] for r in pred.select("predicted_country").distinct().collect()} <= labels
+
+
+def test_first_visits_are_found_without_sorting_all_rows(spark, tiny_dir):
+    from tripcast.plans import events
+
+    plan = events.shared_value_codes(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(user_row_id" in plan and "min(struct(user_row_id" not in plan
