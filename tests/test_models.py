@@ -309,3 +309,17 @@ def test_logistic_fit_passes_over_few_partitions(spark, monkeypatch):
     spark_models.fit_logistic(rows, 60)
     assert seen == [1]
     assert [spark_models.partitions_for_fit(n, 12) for n in (0, 58_000, 4_000_000, 60_000_000)] == [1, 5, 12, 30]
+
+
+def test_only_sampled_rows_are_handed_to_the_histograms(spark, monkeypatch):
+    params = BoostParams(rounds=3, max_depth=1, subsample=0.5, colsample=1.0)
+    rows = spark.range(200).select(
+        F.col("id").alias("key"), F.when(F.col("id") < 150, F.col("id") % 2).otherwise(-1).cast("int").alias("y"),
+        F.array(F.lit(0)).alias("idx"), F.array((F.col("id") % 7).cast("double")).alias("val"),
+    )
+    handed, choose = [], boosting._chosen_splits
+    monkeypatch.setattr(boosting, "_chosen_splits", lambda state, *rest: handed.append({r["key"] for r in state.select("key").collect()}) or choose(state, *rest))
+    fit_boosted_trees(rows, ["a", "b"], 1, [False], params)
+    keys = np.arange(150)
+    for rnd in (1, 2):
+        assert set(keys[boosting._sampled(keys, rnd, params.seed, 0.5)].tolist()) in handed
