@@ -80,6 +80,16 @@ def test_values_survive_csv_files(spark):
     assert sorted(map(str, exports.read_export(spark, path, "user_sessions").collect())) == sorted(map(str, log.collect()))
 
 
+def test_intermediate_exports_are_compressed(spark, monkeypatch, tiny_dir):
+    """The CSV files that features are built from are stored compressed and hold every row."""
+    written, export = [], exports.export_csv
+    monkeypatch.setattr(features, "export_csv", lambda table, path, **more: written.append(path) or export(table, path, **more))
+    features.user_features_from_csv(spark, tiny_dir)
+    files = {path: spark.read.format("binaryFile").load(path).select("path", "length").collect() for path in written}
+    assert len(files) == 3 and all(f["path"].endswith(".csv.gz") for found in files.values() for f in found)
+    assert exports.read_export(spark, written[2], "user_sessions").count() == read_sessions(spark, tiny_dir).count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_features_from_csv_equal_those_from_tables(spark, folder):
     tables = os.path.join(data_root(), folder)

@@ -14,9 +14,9 @@ from tripcast.sources.tables import SCHEMAS, nan_to_null, table_path
 ROWS_PER_FILE = 1_000_000
 
 
-def export_csv(table: DataFrame, path: str) -> None:
+def export_csv(table: DataFrame, path: str, compression: str = "none") -> None:
     """Write a table as a folder of headed CSV files in which every value survives, NULL and empty text apart."""
-    writer = table.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE, **QUOTING)
+    writer = table.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE, compression=compression, **QUOTING)
     writer.csv(path)
 
 
