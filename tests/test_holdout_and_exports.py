@@ -90,6 +90,14 @@ def test_intermediate_exports_are_compressed(spark, monkeypatch, tiny_dir):
     assert exports.read_export(spark, written[2], "user_sessions").count() == read_sessions(spark, tiny_dir).count()
 
 
+def test_wide_features_find_their_values_without_expanding_the_log(spark, monkeypatch, tiny_dir):
+    seen, table = [], features.one_hot_vocabulary_table
+    monkeypatch.setattr(features, "one_hot_vocabulary_table", lambda inputs: seen.append(inputs) or table(inputs))
+    made_from = {(f.metadata.get("column"), f.metadata.get("value")) for f in features.one_hot_wide_features(spark, tiny_dir).schema}
+    assert {(r["column_name"], r["value"]) for r in features.one_hot_vocabulary(spark, tiny_dir).collect()} <= made_from
+    assert "action_counts" not in seen[0].columns
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_features_from_csv_equal_those_from_tables(spark, folder):
     tables = os.path.join(data_root(), folder)
