@@ -20,7 +20,7 @@ from tripcast.sources.tables import SCHEMAS, read_table, read_test_users, read_t
 from tripcast.streaming.keyed_table import KeyedBatchTable
 from tripcast.streaming.refresh import UserFeatureRefresh
 from tripcast.streaming.scoring import fit_and_save, stream_new_user_top5
-from tripcast.streaming.sessions import stream_category_counts, stream_session_features
+from tripcast.streaming.sessions import stream_category_counts, stream_session_features, stream_session_stats
 
 
 def test_jobs_start_from_csv_exports(spark, tiny_dir, tmp_path):
@@ -166,3 +166,17 @@ def test_streamed_counts_hold_no_state_per_user(spark):
     rows = table.current(spark).select("user_id", "source_column", "value", "n").collect()
     assert len(rows) == len(wanted) and {tuple(r) for r in rows} == wanted
     assert KeyedBatchTable(f"{work}/checkpoint", [])._numbers(spark, f"{work}/checkpoint/state", "") == []
+
+
+def test_streamed_statistics_keep_no_state_per_user(spark, tmp_path):
+    """Made-up lines in two runs: statistics cover the lines of both, and the checkpoint holds no state store."""
+    lines = [("a", 5.0), ("a", 1.0), (None, 2.0), ("b", None), ("a", 100_000.0), ("c", 7.0), ("b", 3.0), ("a", 0.0)]
+    work, schema = str(tmp_path), SCHEMAS["user_sessions"]
+    for at in (0, 4):
+        part = [(u, "show", None, None, None, s, at + k) for k, (u, s) in enumerate(lines[at : at + 4])]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        table = stream_session_stats(spark, f"{work}/landing", f"{work}/table", f"{work}/checkpoint", max_files_per_trigger=1)
+    log = spark.read.parquet(f"{work}/landing")
+    found, want = ({str(r) for r in df.select("user_id", *sessions.STAT_COLUMNS).collect()} for df in (table.current(spark), sessions.duration_stats(log)))
+    assert found == want and len(want) == 3
+    assert not (tmp_path / "checkpoint" / "state").exists()
